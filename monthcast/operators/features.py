@@ -64,12 +64,15 @@ def build_features(
     profile: DataFrame | None = None,
     base=None,
     mode: str = "train",
+    origins_only: bool = False,
 ) -> DataFrame:
     """Ids, date, features in model order, then labels (train mode only).
 
     ``base`` is the base year of ``time_idx``: an int saved with a model, or
     ``None`` to take the smallest year of ``panel``.  ``profile`` is the
     fitted series profile; it is attached when ``cfg.use_series_profile``.
+    ``origins_only`` keeps each series' latest row, found inside the same
+    window pass (no join back).
     """
     check_and_sort_columns(panel, cfg)
     ids, d, y = list(cfg.id_cols), cfg.date_col, cfg.target_col
@@ -127,7 +130,11 @@ def build_features(
             cols.append(sw.lead(y, h).alias(f"y_h{h}"))
             labels.append(f"y_h{h}")
 
+    if origins_only:
+        cols.append(F.lead(F.col(d), 1).over(sw.w).isNull().alias("_origin"))
     feats = src.select(*cols)
+    if origins_only:
+        feats = feats.where(F.col("_origin")).drop("_origin")
     if cfg.use_series_profile and profile is not None:
         feats = apply_profile(feats, profile, ids)
         names += list(PROFILE_COLUMNS)
@@ -174,3 +181,101 @@ def transform_labels(features: DataFrame, cfg: FeatureConfig = FeatureConfig(),
         z = log1p_checked(lab) if cfg.target_transform == "log1p" else lab
         out = out.withColumn(f"{prefix}{h}", z)
     return out
+
+
+def _roll_sql(x: str, n: int, agg: str) -> str:
+    frame = f"(w ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    return f"CASE WHEN count({x}) OVER {frame} = {n} THEN {agg} OVER {frame} END"
+
+
+# DuckDB statement of the default feature frame, continuing the panel WITH
+# list (see monthcast.sources.panel.PANEL_SQL).  ``feats`` holds every
+# per-row feature and label; ``profile`` is fitted on the training window
+# (all but the 8 latest distinct dates) and ``full_profile`` on every row.
+FEATURES_SQL = (
+    """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY agency, sku ORDER BY d) AS rn,
+         CASE WHEN discount_in_percent < 0 THEN 0.0 WHEN discount_in_percent > 100 THEN 100.0
+              ELSE discount_in_percent END AS disc
+  FROM panel
+)
+, feats AS (
+  SELECT agency, sku, d, y, price_regular, price_actual, disc AS discount_in_percent, avg_max_temp,
+         sin(2 * pi() * month(d) / 12) AS month_sin, cos(2 * pi() * month(d) / 12) AS month_cos,
+         CAST(quarter(d) AS INTEGER) AS quarter,
+         CAST(12 * (year(d) - (SELECT min(year(d)) FROM panel)) + month(d) - 1 AS INTEGER) AS time_idx,
+"""
+    + "".join(f"         lag(y, {k}) OVER w AS lag_{k},\n" for k in (1, 2, 3, 4, 6, 12))
+    + "".join(
+        f"         {_roll_sql('y', n, 'avg(y)')} AS roll_mean_{n},\n"
+        f"         {_roll_sql('y', n, 'stddev_pop(y)')} AS roll_std_{n},\n"
+        for n in (3, 6, 12)
+    )
+    + f"""         CAST(coalesce(lag(y, 1) OVER w, 0) = 0 AS INTEGER) AS is_zero_lag1,
+         CAST({_roll_sql('y', 3, 'sum(CASE WHEN y = 0 THEN 1 ELSE 0 END)')} AS DOUBLE) AS zeros_last_3,
+         {_roll_sql('y', 12, 'avg(CASE WHEN y > 0 THEN 1.0 ELSE 0.0 END)')} AS nonzero_rate_12,
+         CASE WHEN lag(y, 1) OVER w IS NOT NULL
+               AND max(CASE WHEN y > 0 THEN rn END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NOT NULL
+              THEN CAST(least(rn - max(CASE WHEN y > 0 THEN rn END)
+                        OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1, 24) AS DOUBLE) END
+           AS time_since_last_sale,
+         lag(price_actual, 1) OVER w AS price_lag1,
+         {_roll_sql('price_actual', 3, 'avg(price_actual)')} AS price_roll_mean_3,
+         CAST(coalesce(lag(disc, 1) OVER w, 0) > 0 AS INTEGER) AS has_discount_lag1,
+         {_roll_sql('disc', 3, 'avg(disc)')} AS discount_roll_mean_3,
+"""
+    + ",\n".join(f"         lead(y, {h}) OVER w AS y_h{h}" for h in (1, 2, 3, 4))
+    + """,
+         lead(d, 1) OVER w IS NULL AS is_origin
+  FROM ordered
+  WINDOW w AS (PARTITION BY agency, sku ORDER BY d)
+)
+, tw_cut AS (SELECT min(d) AS c8 FROM (SELECT DISTINCT d FROM panel ORDER BY d DESC LIMIT 8))
+, train_rows AS (SELECT * FROM panel WHERE d < (SELECT c8 FROM tw_cut))
+, profile AS (
+  SELECT agency, sku, avg(y) AS series_mean_train,
+         CASE WHEN count(y) = count(*) THEN stddev_pop(y) END AS series_std_train,
+         count(*) FILTER (WHERE y > 0) / count(*) AS series_nonzero_rate_train,
+         CAST(count(*) - coalesce(min(rn) FILTER (WHERE y > 0), 1) + 1 AS DOUBLE) AS series_age_train
+  FROM (SELECT *, row_number() OVER (PARTITION BY agency, sku ORDER BY d) AS rn FROM train_rows)
+  GROUP BY agency, sku
+)
+, full_profile AS (
+  SELECT agency, sku, avg(y) AS series_mean_train,
+         CASE WHEN count(y) = count(*) THEN stddev_pop(y) END AS series_std_train,
+         count(*) FILTER (WHERE y > 0) / count(*) AS series_nonzero_rate_train,
+         CAST(count(*) - coalesce(min(rn) FILTER (WHERE y > 0), 1) + 1 AS DOUBLE) AS series_age_train
+  FROM ordered GROUP BY agency, sku
+)
+"""
+)
+
+FEATURE_COLUMNS_SQL = (
+    "price_regular, price_actual, discount_in_percent, avg_max_temp, month_sin, month_cos, quarter, time_idx, "
+    "lag_1, lag_2, lag_3, lag_4, lag_6, lag_12, roll_mean_3, roll_std_3, roll_mean_6, roll_std_6, "
+    "roll_mean_12, roll_std_12, is_zero_lag1, zeros_last_3, nonzero_rate_12, time_since_last_sale, "
+    "price_lag1, price_roll_mean_3, has_discount_lag1, discount_roll_mean_3, "
+    "series_mean_train, series_std_train, series_nonzero_rate_train, series_age_train"
+)
+
+BUILD_FEATURES_SQL = FEATURES_SQL + f"""
+SELECT agency, sku, d AS date, {FEATURE_COLUMNS_SQL}, y_h1, y_h2, y_h3, y_h4
+FROM feats LEFT JOIN profile USING (agency, sku)
+"""
+
+ORIGIN_FEATURES_SQL = FEATURES_SQL + f"""
+SELECT agency, sku, d AS date, {FEATURE_COLUMNS_SQL}
+FROM feats LEFT JOIN profile USING (agency, sku) WHERE is_origin
+"""
+
+DROP_INCOMPLETE_SQL = FEATURES_SQL + """
+SELECT agency, sku, d AS date FROM feats LEFT JOIN full_profile USING (agency, sku)
+WHERE """ + " AND ".join(
+    f"{c.strip()} IS NOT NULL" for c in FEATURE_COLUMNS_SQL.split(",")
+) + " AND y_h1 IS NOT NULL AND y_h2 IS NOT NULL AND y_h3 IS NOT NULL AND y_h4 IS NOT NULL"
+
+
+def feature_subset_sql(columns: str, source: str = "feats") -> str:
+    """One of the per-row feature jobs: ids, date and ``columns`` of the feature frame."""
+    return FEATURES_SQL + f"SELECT agency, sku, d AS date, {columns} FROM {source}"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.dates import iso_date, strict_iso_date
+from monthcast.functions.dates import iso_date
 from monthcast.functions.values import nan_to_null
 
 FEED_SCHEMA = T.StructType(
@@ -46,13 +46,27 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
-def checked_id(name: str, ids=ID_COLUMNS) -> Column:
-    """The id column, failing the task that meets a NULL in any id column."""
-    any_null = None
+def fail_unless(df: DataFrame, bad: Column, message: str) -> DataFrame:
+    """``df``, but the task that meets a row where ``bad`` holds fails with ``message``.
+
+    The check is a filter, so column pruning cannot drop it: it runs whatever
+    the consumer selects, without a separate pass over the data.
+    """
+    return df.where(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message))).otherwise(F.lit(True)))
+
+
+def require_ids(df: DataFrame, ids=ID_COLUMNS) -> DataFrame:
+    bad = None
     for c in ids:
         cond = F.col(c).isNull()
-        any_null = cond if any_null is None else (any_null | cond)
-    return F.when(any_null, F.raise_error(F.lit(f"null id in columns {', '.join(ids)}"))).otherwise(F.col(name))
+        bad = cond if bad is None else (bad | cond)
+    return fail_unless(df, bad, f"null id in columns {', '.join(ids)}")
+
+
+def require_parseable_dates(df: DataFrame, date: str = "date") -> DataFrame:
+    """Fail on non-null date text that is not a real YYYY-MM-DD date."""
+    t = F.trim(F.col(date))
+    return fail_unless(df, t.isNotNull() & iso_date(date).isNull(), "unparseable date in column " + date)
 
 
 def _clean_doubles(df: DataFrame) -> list[Column]:
@@ -70,8 +84,9 @@ def _other_columns(df: DataFrame, handled) -> list[Column]:
 def lenient_ingest(feed: DataFrame) -> DataFrame:
     """Exploration frame: no file index, bad dates NULL, ids required, month and year added."""
     require_columns(feed, ID_COLUMNS + ("date",))
+    feed = require_ids(feed)
     d = iso_date("date")
-    cols = [checked_id("agency").alias("agency"), checked_id("sku").alias("sku"), d.alias("date")]
+    cols = [F.col("agency"), F.col("sku"), d.alias("date")]
     cols += _clean_doubles(feed)
     handled = set(ID_COLUMNS) | {"date", "row_idx"} | set(MEASURE_COLUMNS)
     cols += _other_columns(feed, handled)
@@ -82,10 +97,10 @@ def lenient_ingest(feed: DataFrame) -> DataFrame:
 def panel_ingest_frame(feed: DataFrame) -> DataFrame:
     """Typed copy of every feed row: lenient dates, NaN as NULL, ids checked, month and year."""
     require_columns(feed)
-    out = feed.select(
+    out = require_ids(feed).select(
         "row_idx",
-        checked_id("agency").alias("agency"),
-        checked_id("sku").alias("sku"),
+        "agency",
+        "sku",
         iso_date("date").alias("date"),
         *_clean_doubles(feed),
         "loaded_at",
@@ -113,14 +128,14 @@ def prepare_panel(feed: DataFrame) -> DataFrame:
     through its window specification.
     """
     require_columns(feed)
-    cols = [F.col(c) for c in feed.columns]
+    checked = require_parseable_dates(feed)
     cols = [
-        strict_iso_date("date").alias("date")
+        iso_date("date").alias("date")
         if c == "date"
         else (nan_to_null(c).alias(c) if c in MEASURE_COLUMNS else F.col(c))
         for c in feed.columns
     ]
-    return feed.select(*cols)
+    return checked.select(*cols)
 
 
 def clean_sales(feed: DataFrame, target: str = "volume") -> DataFrame:

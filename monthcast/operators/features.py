@@ -279,3 +279,19 @@ WHERE """ + " AND ".join(
 def feature_subset_sql(columns: str, source: str = "feats") -> str:
     """One of the per-row feature jobs: ids, date and ``columns`` of the feature frame."""
     return FEATURES_SQL + f"SELECT agency, sku, d AS date, {columns} FROM {source}"
+
+TARGET_TRANSFORM_SQL = """
+, nonneg AS (SELECT agency, sku, d, CASE WHEN y >= 0 THEN y END AS y FROM panel)
+, labels AS (
+  SELECT agency, sku, d,
+         lead(y, 1) OVER w AS y_h1, lead(y, 2) OVER w AS y_h2, lead(y, 3) OVER w AS y_h3, lead(y, 4) OVER w AS y_h4
+  FROM nonneg WINDOW w AS (PARTITION BY agency, sku ORDER BY d)
+)
+SELECT agency, sku, d AS date, ln(1 + y_h1) AS z_h1, ln(1 + y_h2) AS z_h2, ln(1 + y_h3) AS z_h3, ln(1 + y_h4) AS z_h4
+FROM labels
+"""
+
+INVERSE_TRANSFORM_SQL = TARGET_TRANSFORM_SQL.replace(
+    "SELECT agency, sku, d AS date, ln(1 + y_h1) AS z_h1, ln(1 + y_h2) AS z_h2, ln(1 + y_h3) AS z_h3, ln(1 + y_h4) AS z_h4",
+    "SELECT agency, sku, d AS date, y_h1 AS p_h1, y_h2 AS p_h2, y_h3 AS p_h3, y_h4 AS p_h4",
+)

@@ -74,3 +74,20 @@ def holdout_bounds(panel: DataFrame, n_months: int = 4, date: str = "date") -> t
     latest panel month, and the cutoff is the month start just before them."""
     last = F.trunc(latest_date(panel, date), "month")
     return F.add_months(last, -n_months), last
+
+
+# DuckDB statements of the splits, continuing the panel WITH list (see
+# monthcast.sources.panel.PANEL_SQL).
+TEMPORAL_SPLIT_SQL = """
+, per_date AS (SELECT d, count(*) AS n_rows, row_number() OVER (ORDER BY d DESC) AS pos FROM panel GROUP BY d)
+SELECT d AS date,
+       CASE WHEN pos <= 4 THEN 'unused' WHEN pos <= 8 THEN 'test' WHEN pos <= 12 THEN 'val' ELSE 'train' END AS split,
+       n_rows
+FROM per_date
+"""
+
+CUTOFF_SPLIT_SQL = """
+SELECT agency, sku, d AS date,
+       CASE WHEN d <= (SELECT max(d) FROM panel) - INTERVAL 4 MONTH THEN 'train' ELSE 'test' END AS split
+FROM panel
+"""

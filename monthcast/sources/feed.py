@@ -142,3 +142,22 @@ def clean_sales(feed: DataFrame, target: str = "volume") -> DataFrame:
     """:func:`prepare_panel`, then a missing or NaN target becomes 0.0."""
     out = prepare_panel(feed)
     return out.withColumn(target, F.coalesce(F.col(target).cast("double"), F.lit(0.0)))
+
+
+# DuckDB statements of the typed ingest variants, continuing the panel WITH
+# list (see monthcast.sources.panel.PANEL_SQL).
+_TYPED_DATE_SQL = (
+    "CASE WHEN regexp_full_match(trim(date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) END"
+)
+_DOUBLES_SQL = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in MEASURE_COLUMNS)
+
+LENIENT_INGEST_SQL = f"""
+, typed AS (SELECT agency, sku, {_TYPED_DATE_SQL} AS date, {_DOUBLES_SQL}, loaded_at FROM monthly_volume)
+SELECT *, CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year FROM typed
+"""
+
+PANEL_INGEST_SQL = f"""
+, typed AS (SELECT row_idx, agency, sku, {_TYPED_DATE_SQL} AS date, {_DOUBLES_SQL}, loaded_at FROM monthly_volume)
+SELECT *, CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year FROM typed
+"""

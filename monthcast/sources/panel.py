@@ -100,3 +100,11 @@ WITH parsed AS (
   QUALIFY row_number() OVER (PARTITION BY agency, sku, d ORDER BY loaded_at DESC, row_idx DESC) = 1
 )
 """
+
+ASSEMBLE_PANEL_SQL = """
+SELECT p.agency, p.sku, p.d AS date, p.y AS volume, p.price_regular, p.price_actual, p.discount_in_percent,
+       p.avg_max_temp,
+       CASE WHEN isnan(a.avg_population) THEN NULL ELSE a.avg_population END AS avg_population,
+       CASE WHEN isnan(a.avg_household_income) THEN NULL ELSE a.avg_household_income END AS avg_household_income
+FROM panel p LEFT JOIN agency_master a ON a.agency = p.agency
+"""

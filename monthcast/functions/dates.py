@@ -20,7 +20,9 @@ def iso_date(text) -> Column:
     missing-value tokens all give NULL.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    # The pattern pins the layout; the built-in cast then checks the calendar
+    # (it rejects 2019-02-31) and is much cheaper than a pattern-based parser.
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def strict_iso_date(text) -> Column:

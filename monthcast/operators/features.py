@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from monthcast.config import FeatureConfig
 from monthcast.functions.values import clamp, log1p_checked, safe_feature_name
-from monthcast.operators.profile import PROFILE_COLUMNS, apply_profile
+from monthcast.operators.profile import PROFILE_COLUMNS, apply_profile, profile_columns_in_window
 from monthcast.operators.windows import SeriesWindow
 
 _PASS_TYPES = (T.NumericType, T.BooleanType)
@@ -65,6 +65,7 @@ def build_features(
     base=None,
     mode: str = "train",
     origins_only: bool = False,
+    profile_rows: Column | None = None,
 ) -> DataFrame:
     """Ids, date, features in model order, then labels (train mode only).
 
@@ -72,7 +73,9 @@ def build_features(
     ``None`` to take the smallest year of ``panel``.  ``profile`` is the
     fitted series profile; it is attached when ``cfg.use_series_profile``.
     ``origins_only`` keeps each series' latest row, found inside the same
-    window pass (no join back).
+    window pass (no join back).  ``profile_rows`` is the alternative to a
+    fitted ``profile``: a boolean mask selecting each series' training
+    prefix, from which the profile is computed inside the same window pass.
     """
     check_and_sort_columns(panel, cfg)
     ids, d, y = list(cfg.id_cols), cfg.date_col, cfg.target_col
@@ -85,6 +88,10 @@ def build_features(
     if disc:
         src = src.withColumn(disc, clamp(disc, cfg.discount_clip_min, cfg.discount_clip_max))
     src = src.withColumn("_rn", sw.row_number())
+    in_window_profile = cfg.use_series_profile and profile is None and profile_rows is not None
+    if in_window_profile:
+        # Evaluated once per row, so a scalar subquery inside the mask runs once.
+        src = src.withColumn("_in_profile", profile_rows)
 
     cols: list[Column] = [F.col(c) for c in ids] + [F.col(d)] + [F.col(c) for c in passthrough]
     names: list[str] = list(passthrough)
@@ -130,6 +137,8 @@ def build_features(
             cols.append(sw.lead(y, h).alias(f"y_h{h}"))
             labels.append(f"y_h{h}")
 
+    if in_window_profile:
+        cols += profile_columns_in_window(ids, y, "_rn", F.col("_in_profile"))
     if origins_only:
         cols.append(F.lead(F.col(d), 1).over(sw.w).isNull().alias("_origin"))
     feats = src.select(*cols)
@@ -137,6 +146,7 @@ def build_features(
         feats = feats.where(F.col("_origin")).drop("_origin")
     if cfg.use_series_profile and profile is not None:
         feats = apply_profile(feats, profile, ids)
+    if in_window_profile or (cfg.use_series_profile and profile is not None):
         names += list(PROFILE_COLUMNS)
     return feats.select(*ids, d, *names, *labels)
 

@@ -9,7 +9,7 @@ forced into a broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.operators.windows import SeriesWindow
@@ -35,6 +35,36 @@ def series_profile(rows: DataFrame, ids=("agency", "sku"), date: str = "date", t
     )
 
 
+def profile_columns_in_window(
+    ids=("agency", "sku"), target: str = "volume", rn: str = "_rn", in_profile: Column | None = None
+) -> list[Column]:
+    """The profile as whole-series window aggregates over rows where ``in_profile`` holds.
+
+    This computes the same values as :func:`series_profile` fitted on those
+    rows, inside the series window a feature build already plans, so the
+    profile needs no second shuffle and no join back.  ``in_profile`` must
+    select a prefix of each series in date order (a training window), so the
+    row number over the full series equals the row number over the prefix.
+    Series with no such row get NULLs.
+    """
+    keep = F.lit(True) if in_profile is None else in_profile
+    whole = Window.partitionBy(*ids)
+    y = F.when(keep, F.col(target))
+    n = F.count(F.when(keep, F.lit(1))).over(whole)
+    seen = n > 0
+    mean = F.avg(y).over(whole)
+    std = F.when(seen & (F.count(y).over(whole) == n), F.stddev_pop(y).over(whole))
+    rate = F.try_divide(F.count(F.when(keep & (F.col(target) > 0), F.lit(1))).over(whole), n).cast("double")
+    first_sale = F.min(F.when(keep & (F.col(target) > 0), F.col(rn))).over(whole)
+    age = F.when(seen, (n - F.coalesce(first_sale, F.lit(1)) + 1).cast("double"))
+    return [
+        mean.alias("series_mean_train"),
+        std.alias("series_std_train"),
+        F.when(seen, rate).alias("series_nonzero_rate_train"),
+        age.alias("series_age_train"),
+    ]
+
+
 def series_age(rows: DataFrame, ids=("agency", "sku"), date: str = "date", target: str = "volume") -> DataFrame:
     return series_profile(rows, ids, date, target).select(*ids, "series_age_train")
 

@@ -128,3 +128,86 @@ def discount_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in Q.discount_examples(frame).collect():
         log.info("discount above 100%%: %s", row.asDict())
     return Q.discount_violations(frame)
+
+
+def _facts(section: str, one_row: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    """Unpivot chosen columns of a one-row frame into (section, metric, value)."""
+    entries = [
+        F.struct(F.lit(section).alias("section"), F.lit(m).alias("metric"), F.col(c).cast("double").alias("value"))
+        for m, c in metrics.items()
+    ]
+    return one_row.select(F.inline(F.array(*entries)))
+
+
+def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """The whole exploratory audit of a feed, as a table of headline findings.
+
+    The keyed panel is written once under ``out_dir`` and every view reads
+    that table, so the feed's dedup shuffle runs once.  Each detailed view
+    (per-series statistics, histograms, trends, top series, quality counts,
+    baseline scores) is written next to it as Parquet; the returned frame
+    holds one row per headline number: section, metric, value.
+    """
+    from monthcast.operators import baselines as BL
+    from monthcast.operators import metrics as MT
+    from monthcast.sources.panel import sales_panel
+
+    sales_panel(raw).write.mode("overwrite").parquet(f"{out_dir}/panel")
+    p = spark.read.parquet(f"{out_dir}/panel")
+    frame = lenient(raw)
+
+    views = {
+        "series_profile_zero_rate": X.series_zero_rate(p),
+        "zero_streaks": X.zero_streaks(p),
+        "spike_stats": X.spike_stats(p),
+        "monthly_trend": X.monthly_trend(p),
+        "month_seasonality": X.month_seasonality(p),
+        "season_totals": X.season_totals(p),
+        "top_series": X.top_series(p),
+        "top_sku_stores": X.top_sku_stores(p),
+        "missing_values": Q.missing_values(frame),
+        "negative_values": Q.negative_values(frame.drop("loaded_at")),
+        "discount_examples": Q.discount_examples(frame),
+        "distribution_summary": X.summary_stats(_structure_measures(p)),
+        "baseline_scorecard": MT.scorecard(
+            BL.baseline_forecasts(p), {"last_value": "pred_last_value", "seasonal_naive": "pred_seasonal_naive"}
+        ),
+    }
+    for name, df in views.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    read = {name: spark.read.parquet(f"{out_dir}/{name}") for name in views}
+
+    streaks = read["zero_streaks"].agg(
+        F.count_if(F.col("dormant_12")).alias("d12"), F.count_if(F.col("dormant_24")).alias("d24")
+    )
+    spikes = read["spike_stats"].agg(
+        F.count_if(F.col("n_spikes") > 0).alias("series"), F.coalesce(F.sum("n_spikes"), F.lit(0)).alias("points")
+    )
+    length = X.short_series(p).groupBy().pivot("threshold", [4, 8, 12]).agg(F.first("n_series"))
+    scores = read["baseline_scorecard"].groupBy().pivot("method", ["last_value", "seasonal_naive"]).agg(F.first("wape"))
+    parts = [
+        _facts("overview", X.panel_overview(frame), {
+            "rows": "n_rows", "stores": "n_stores", "products": "n_products", "series": "n_series",
+            "dates": "n_dates", "month_start_share": "month_start_share",
+        }),
+        _facts("series_structure", length, {"shorter_than_4": "4", "shorter_than_8": "8", "shorter_than_12": "12"}),
+        _facts("target", X.target_shape(p), {"skewness": "skewness", "zero_rate": "zero_rate"}),
+        _facts("target", streaks, {"dormant_series_12": "d12", "dormant_series_24": "d24"}),
+        _facts("target", spikes, {"series_with_spikes": "series", "spike_points": "points"}),
+        _facts("quality", Q.duplicate_keys(frame), {"duplicate_rows": "n_duplicate_rows", "duplicate_keys": "n_duplicate_keys"}),
+        _facts("quality", Q.bad_dates(raw), {"bad_dates": "n_bad_dates"}),
+        _facts("quality", Q.price_violations(frame), {"price_violations": "n_price_violations"}),
+        _facts("quality", Q.discount_violations(frame), {"discount_above_50": "n_above_50", "discount_above_100": "n_above_100"}),
+        _facts("baselines", scores, {"wape_last_value": "last_value", "wape_seasonal_naive": "seasonal_naive"}),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def panel_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview, series structure, target shape, seasonality, top series, quality and baselines."""
+    from monthcast.session import work_path
+
+    return audit_report(spark, feed(spark, data_dir), work_path(spark, "panel_audit_report", data_dir))

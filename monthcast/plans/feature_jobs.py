@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthcast.config import FeatureConfig
 from monthcast.operators import features as FE
 from monthcast.operators import splits as S
-from monthcast.operators.profile import PROFILE_COLUMNS, apply_profile as attach_profile
+from monthcast.operators.profile import profile_columns_in_window
 from monthcast.operators.profile import series_profile as fit_profile
 from monthcast.operators.reshape import last_observation as latest_rows
 from monthcast.operators.windows import SeriesWindow, clamped_discount
@@ -120,16 +120,26 @@ def _train_profile(p: DataFrame) -> DataFrame:
     return fit_profile(S.training_window(p, TRAIN_HOLDBACK))
 
 
+def _in_training_window(p: DataFrame):
+    return F.col("date") < S.nth_latest_date(p, TRAIN_HOLDBACK)
+
+
 def apply_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel row with its series' training-window profile (NULL when unseen)."""
+    """Every panel row with its series' training-window profile (NULL when unseen).
+
+    The profile is computed over each series' window rather than joined, so
+    the job shuffles the panel once.
+    """
     p = panel(spark, data_dir)
-    return attach_profile(p.select(*IDS), _train_profile(p)).select(*IDS, *PROFILE_COLUMNS)
+    sw = SeriesWindow()
+    with_rn = p.withColumn("_rn", sw.row_number()).withColumn("_in_profile", _in_training_window(p))
+    return with_rn.select(*IDS, *profile_columns_in_window(("agency", "sku"), "volume", "_rn", F.col("_in_profile")))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 model features and four labels for every panel row."""
     p = panel(spark, data_dir)
-    return FE.build_features(p, FeatureConfig(), profile=_train_profile(p))
+    return FE.build_features(p, FeatureConfig(), profile_rows=_in_training_window(p))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +153,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of feature rows with every feature and label present; fails if none is."""
     p = panel(spark, data_dir)
     cfg = FeatureConfig()
-    feats = FE.build_features(p, cfg, profile=fit_profile(p))
+    feats = FE.build_features(p, cfg, profile_rows=F.lit(True))
     kept = FE.complete_rows(feats, FE.feature_names(feats, cfg) + cfg.label_cols).select(*IDS)
     if kept.isEmpty():
         raise ValueError("no complete feature row: every row misses a feature or a label")
@@ -153,7 +163,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature row at each series' latest date (incomplete rows kept)."""
     p = panel(spark, data_dir)
-    return FE.build_features(p, FeatureConfig(), profile=_train_profile(p), mode="predict", origins_only=True)
+    return FE.build_features(p, FeatureConfig(), profile_rows=_in_training_window(p), mode="predict", origins_only=True)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

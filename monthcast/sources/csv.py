@@ -21,10 +21,16 @@ NUMERIC_NULL_TOKENS = ("", "NA", "NaN", "null")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder, no index column; replaces earlier output and creates parents."""
+    """Headed CSV folder, no index column; replaces earlier output and creates parents.
+
+    Leading and trailing spaces are written as they are, so text such as a
+    product code with a stray trailing space survives the round trip.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
@@ -36,6 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
@@ -53,7 +61,13 @@ def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_S
     Columns are matched by position, so a blank or tool-generated first
     header name still lands in the schema's first column.
     """
-    raw = spark.read.schema(_as_text_schema(schema)).option("header", True).csv(path)
+    raw = (
+        spark.read.schema(_as_text_schema(schema))
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

@@ -53,8 +53,12 @@ def series_zero_rate(panel: DataFrame, target: str = "volume") -> DataFrame:
 
 
 def series_length(panel: DataFrame, date: str = "date") -> DataFrame:
-    """Distinct dates per series."""
-    return panel.groupBy(*IDS).agg(F.count_distinct(date).alias("length"))
+    """Distinct dates per series.
+
+    The panel is unique on (series, date), so a plain count is the distinct
+    count, without the extra shuffle a distinct aggregate plans.
+    """
+    return panel.groupBy(*IDS).agg(F.count(F.lit(1)).alias("length"))
 
 
 def short_series(panel: DataFrame, thresholds=(4, 8, 12), date: str = "date") -> DataFrame:
@@ -78,7 +82,8 @@ def missing_months(panel: DataFrame, date: str = "date") -> DataFrame:
     bounds = panel.select(
         (F.months_between(F.trunc(F.max(date), "month"), F.trunc(F.min(date), "month")) + 1).cast("long")
     ).scalar()
-    covered = panel.groupBy(*IDS).agg(F.count_distinct(F.trunc(date, "month")).alias("_covered"))
+    # Panel dates are month starts, unique per series: each row covers one month.
+    covered = panel.groupBy(*IDS).agg(F.count(F.lit(1)).alias("_covered"))
     return covered.select(*IDS, (bounds - F.col("_covered")).cast("long").alias("n_missing_months"))
 
 
@@ -225,29 +230,58 @@ def summary_stats(long: DataFrame, measure: str = "measure", value: str = "value
     )
 
 
+def _key_predicate(keys: list[tuple], ids=IDS):
+    """OR of key equalities: pushed through the dedup aggregate into the Parquet scan."""
+    cond = F.lit(False)
+    for key in keys:
+        part = F.lit(True)
+        for c, v in zip(ids, key):
+            part = part & (F.col(c) == F.lit(v))
+        cond = cond | part
+    return cond
+
+
+def _rank_of(keys: list[tuple], ids=IDS):
+    expr = None
+    for i, key in enumerate(keys, start=1):
+        hit = F.lit(True)
+        for c, v in zip(ids, key):
+            hit = hit & (F.col(c) == F.lit(v))
+        expr = F.when(hit, F.lit(i)) if expr is None else expr.when(hit, F.lit(i))
+    return expr.cast("int")
+
+
+def _histories(panel: DataFrame, keys: list[tuple], rank: str, target: str) -> DataFrame:
+    """Panel rows of the chosen series (in rank order) with their rank.
+
+    ``keys`` is a top-k list, bounded by k.  As a key predicate it is pushed
+    below the panel's dedup aggregate and into the scan, so only the chosen
+    series' rows are read and deduplicated.
+    """
+    if not keys:
+        return panel.limit(0).select(*IDS, "date", F.col(target).alias("volume"), F.lit(0).alias(rank))
+    return panel.where(_key_predicate(keys)).select(
+        *IDS, "date", F.col(target).alias("volume"), _rank_of(keys).alias(rank)
+    )
+
+
 def top_series(panel: DataFrame, k: int = 6, target: str = "volume") -> DataFrame:
     """Full histories of the k series with the largest total (ties by agency, sku)."""
     totals = panel.groupBy(*IDS).agg(F.coalesce(F.sum(target), F.lit(0.0)).alias("_total"))
-    top = totals.orderBy(F.col("_total").desc(), "agency", "sku").limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("_total").desc(), "agency", "sku")))
-    # ``ranked`` holds k rows, so broadcasting it is bounded by k.
-    return panel.join(F.broadcast(ranked.select(*IDS, "rank")), on=list(IDS)).select(
-        *IDS, "date", F.col(target).alias("volume"), F.col("rank").cast("int").alias("rank")
-    )
+    top = totals.orderBy(F.col("_total").desc(), "agency", "sku").limit(k).collect()
+    return _histories(panel, [(r.agency, r.sku) for r in top], "rank", target)
 
 
 def top_sku_stores(panel: DataFrame, k: int = 5, target: str = "volume") -> DataFrame:
     """Histories of the k stores selling most of the best-selling product."""
     by_sku = panel.groupBy("sku").agg(F.coalesce(F.sum(target), F.lit(0.0)).alias("_t"))
-    focus = by_sku.orderBy(F.col("_t").desc(), "sku").limit(1).select("sku")
-    stores = panel.join(F.broadcast(focus), on="sku").groupBy("agency", "sku").agg(
-        F.coalesce(F.sum(target), F.lit(0.0)).alias("_t")
-    )
-    top = stores.orderBy(F.col("_t").desc(), "agency").limit(k)
-    ranked = top.withColumn("store_rank", F.row_number().over(Window.orderBy(F.col("_t").desc(), "agency")))
-    return panel.join(F.broadcast(ranked.select("agency", "sku", "store_rank")), on=["agency", "sku"]).select(
-        *IDS, "date", F.col(target).alias("volume"), F.col("store_rank").cast("int").alias("store_rank")
-    )
+    focus = by_sku.orderBy(F.col("_t").desc(), "sku").limit(1).collect()
+    if not focus:
+        return _histories(panel, [], "store_rank", target)
+    sku = focus[0].sku
+    stores = panel.where(F.col("sku") == F.lit(sku)).groupBy("agency").agg(F.coalesce(F.sum(target), F.lit(0.0)).alias("_t"))
+    top = stores.orderBy(F.col("_t").desc(), "agency").limit(k).collect()
+    return _histories(panel, [(r.agency, sku) for r in top], "store_rank", target)
 
 
 def top_spiky_series(stats: DataFrame, k: int = 10) -> DataFrame:

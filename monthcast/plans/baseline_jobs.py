@@ -13,39 +13,39 @@ from monthcast.operators.features import transform_labels
 from monthcast.operators.reshape import forecast_long as to_long
 from monthcast.operators.reshape import last_value_forecast
 from monthcast.operators.windows import SeriesWindow
-from monthcast.plans.tables import panel
+from monthcast.plans.tables import TARGET, panel
 
 HORIZONS = (1, 2, 3, 4)
 
 
 def baseline_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout month forecast with the series' last known volume at the cutoff."""
-    return B.baseline_last_value(panel(spark, data_dir))
+    return B.baseline_last_value(panel(spark, data_dir, TARGET))
 
 
 def baseline_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout month forecast with the same series' volume one year earlier."""
-    return B.baseline_seasonal_naive(panel(spark, data_dir))
+    return B.baseline_seasonal_naive(panel(spark, data_dir, TARGET))
 
 
 def baseline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, MAE, RMSE, sMAPE and WAPE of both naive forecasts."""
-    preds = B.baseline_forecasts(panel(spark, data_dir))
+    preds = B.baseline_forecasts(panel(spark, data_dir, TARGET))
     return M.scorecard(preds, {"last_value": "pred_last_value", "seasonal_naive": "pred_seasonal_naive"})
 
 
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE of the last-value forecast over the holdout."""
-    return M.mae(B.baseline_last_value(panel(spark, data_dir)))
+    return M.mae(B.baseline_last_value(panel(spark, data_dir, TARGET)))
 
 
 def wape(spark: SparkSession, data_dir: str) -> DataFrame:
     """WAPE of the last-value forecast over the holdout."""
-    return M.wape(B.baseline_last_value(panel(spark, data_dir)))
+    return M.wape(B.baseline_last_value(panel(spark, data_dir, TARGET)))
 
 
 def _last_value_by_horizon(spark, data_dir) -> DataFrame:
-    preds = B.baseline_forecasts(panel(spark, data_dir))
+    preds = B.baseline_forecasts(panel(spark, data_dir, TARGET))
     return preds.select("y", "h", F.col("pred_last_value").alias("y_pred"))
 
 
@@ -60,7 +60,7 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark, data_dir) -> DataFrame:
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, TARGET)
     y = F.col("volume")
     p = p.withColumn("volume", F.when(y >= 0, y))
     sw = SeriesWindow()
@@ -81,4 +81,4 @@ def inverse_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value forecasts from each series' latest month in the long forecast layout."""
-    return to_long(last_value_forecast(panel(spark, data_dir), HORIZONS), HORIZONS)
+    return to_long(last_value_forecast(panel(spark, data_dir, TARGET), HORIZONS), HORIZONS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators import explore as X
 from monthcast.operators import quality as Q
-from monthcast.plans.tables import feed, panel
+from monthcast.plans.tables import DATES_ONLY, TARGET, feed, panel
 from monthcast.sources.feed import lenient_ingest as lenient
 
 log = logging.getLogger(__name__)
@@ -25,56 +25,56 @@ def panel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.target_shape(panel(spark, data_dir))
+    return X.target_shape(panel(spark, data_dir, TARGET))
 
 
 def series_zero_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.series_zero_rate(panel(spark, data_dir))
+    return X.series_zero_rate(panel(spark, data_dir, TARGET))
 
 
 def series_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many series are shorter than 4, 8 and 12 months."""
-    return X.short_series(panel(spark, data_dir))
+    return X.short_series(panel(spark, data_dir, DATES_ONLY))
 
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.missing_months(panel(spark, data_dir))
+    return X.missing_months(panel(spark, data_dir, DATES_ONLY))
 
 
 def zero_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.zero_streaks(panel(spark, data_dir))
+    return X.zero_streaks(panel(spark, data_dir, TARGET))
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.date_gaps(panel(spark, data_dir))
+    return X.date_gaps(panel(spark, data_dir, DATES_ONLY))
 
 
 def spike_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.spike_stats(panel(spark, data_dir))
+    return X.spike_stats(panel(spark, data_dir, TARGET))
 
 
 def top_spiky_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.top_spiky_series(X.spike_stats(panel(spark, data_dir)))
+    return X.top_spiky_series(X.spike_stats(panel(spark, data_dir, TARGET)))
 
 
 def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.top_series(panel(spark, data_dir))
+    return X.top_series(panel(spark, data_dir, TARGET))
 
 
 def top_sku_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.top_sku_stores(panel(spark, data_dir))
+    return X.top_sku_stores(panel(spark, data_dir, TARGET))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.monthly_trend(panel(spark, data_dir))
+    return X.monthly_trend(panel(spark, data_dir, TARGET))
 
 
 def month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.month_seasonality(panel(spark, data_dir))
+    return X.month_seasonality(panel(spark, data_dir, TARGET))
 
 
 def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.season_totals(panel(spark, data_dir))
+    return X.season_totals(panel(spark, data_dir, TARGET))
 
 
 def _structure_measures(p: DataFrame) -> DataFrame:
@@ -90,12 +90,12 @@ def _structure_measures(p: DataFrame) -> DataFrame:
 
 def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, percentiles and max of volume and the series-structure measures."""
-    return X.summary_stats(_structure_measures(panel(spark, data_dir)))
+    return X.summary_stats(_structure_measures(panel(spark, data_dir, TARGET)))
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of series length and 60-bin histogram of log1p volume."""
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, TARGET)
     length = X.series_length(p).select(F.lit("series_length").alias("measure"), F.col("length").cast("double").alias("value"))
     y = F.col("volume")
     logv = p.where(y.isNotNull() & (y > -1)).select(F.lit("log1p_volume").alias("measure"), F.log1p(y).alias("value"))
@@ -152,7 +152,7 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     from monthcast.operators import metrics as MT
     from monthcast.sources.panel import sales_panel
 
-    sales_panel(raw).write.mode("overwrite").parquet(f"{out_dir}/panel")
+    sales_panel(raw, values=("volume",)).write.mode("overwrite").parquet(f"{out_dir}/panel")
     p = spark.read.parquet(f"{out_dir}/panel")
     frame = lenient(raw)
 

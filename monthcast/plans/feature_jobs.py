@@ -16,15 +16,15 @@ from monthcast.operators.profile import profile_columns_in_window
 from monthcast.operators.profile import series_profile as fit_profile
 from monthcast.operators.reshape import last_observation as latest_rows
 from monthcast.operators.windows import SeriesWindow, clamped_discount
-from monthcast.plans.tables import panel
+from monthcast.plans.tables import DATES_ONLY, TARGET, panel
 from monthcast.session import work_path
 
 IDS = ("agency", "sku", "date")
 TRAIN_HOLDBACK = 8  # the latest 8 dates: 4 test origins and 4 label-only months
 
 
-def _per_row(spark, data_dir, *cols) -> DataFrame:
-    return panel(spark, data_dir).select(*IDS, *cols)
+def _per_row(spark, data_dir, *cols, values=TARGET) -> DataFrame:
+    return panel(spark, data_dir, values).select(*IDS, *cols)
 
 
 def _sw() -> SeriesWindow:
@@ -33,12 +33,12 @@ def _sw() -> SeriesWindow:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cyclical month features and the calendar quarter per panel row."""
-    return _per_row(spark, data_dir, *FE.calendar_columns("date"))
+    return _per_row(spark, data_dir, *FE.calendar_columns("date"), values=DATES_ONLY)
 
 
 def time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month counter from January of the panel's earliest year."""
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, DATES_ONLY)
     return p.select(*IDS, FE.time_index("date", FE.base_year(p)))
 
 
@@ -71,29 +71,29 @@ def nonzero_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_since_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     sw = _sw()
-    p = panel(spark, data_dir).withColumn("_rn", sw.row_number())
+    p = panel(spark, data_dir, TARGET).withColumn("_rn", sw.row_number())
     return p.select(*IDS, sw.time_since_last_sale("volume", "_rn", 24).alias("time_since_last_sale"))
 
 
 def price_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_row(spark, data_dir, _sw().price_lag("price_actual").alias("price_lag1"))
+    return _per_row(spark, data_dir, _sw().price_lag("price_actual").alias("price_lag1"), values=("price_actual",))
 
 
 def price_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_row(spark, data_dir, _sw().rolling_mean("price_actual", 3).alias("price_roll_mean_3"))
+    return _per_row(spark, data_dir, _sw().rolling_mean("price_actual", 3).alias("price_roll_mean_3"), values=("price_actual",))
 
 
 def clip_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_row(spark, data_dir, clamped_discount().alias("discount_in_percent"))
+    return _per_row(spark, data_dir, clamped_discount().alias("discount_in_percent"), values=("discount_in_percent",))
 
 
 def discount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = panel(spark, data_dir).withColumn("_disc", clamped_discount())
+    p = panel(spark, data_dir, ("discount_in_percent",)).withColumn("_disc", clamped_discount())
     return p.select(*IDS, _sw().discount_flag("_disc").alias("has_discount_lag1"))
 
 
 def discount_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = panel(spark, data_dir).withColumn("_disc", clamped_discount())
+    p = panel(spark, data_dir, ("discount_in_percent",)).withColumn("_disc", clamped_discount())
     return p.select(*IDS, _sw().rolling_mean("_disc", 3).alias("discount_roll_mean_3"))
 
 
@@ -104,12 +104,12 @@ def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' latest panel row: the forecast origin."""
-    return latest_rows(panel(spark, data_dir))
+    return latest_rows(panel(spark, data_dir, TARGET))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile statistics fitted on every panel row."""
-    return fit_profile(panel(spark, data_dir))
+    return fit_profile(panel(spark, data_dir, TARGET))
 
 
 def series_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def apply_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     The profile is computed over each series' window rather than joined, so
     the job shuffles the panel once.
     """
-    p = panel(spark, data_dir)
+    p = panel(spark, data_dir, TARGET)
     sw = SeriesWindow()
     with_rn = p.withColumn("_rn", sw.row_number()).withColumn("_in_profile", _in_training_window(p))
     return with_rn.select(*IDS, *profile_columns_in_window(("agency", "sku"), "volume", "_rn", F.col("_in_profile")))
@@ -168,12 +168,12 @@ def origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / val / test / unused label per distinct panel date."""
-    return S.temporal_split(panel(spark, data_dir), horizon=4, val_size=4, test_size=4)
+    return S.temporal_split(panel(spark, data_dir, DATES_ONLY), horizon=4, val_size=4, test_size=4)
 
 
 def cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """'train' up to four months before the latest date, 'test' after."""
-    return S.cutoff_split(panel(spark, data_dir), n=4).select(*IDS, "split")
+    return S.cutoff_split(panel(spark, data_dir, DATES_ONLY), n=4).select(*IDS, "split")
 
 
 def profile_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,5 +181,5 @@ def profile_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     from monthcast.sources.store import load_profile, save_profile
 
     path = work_path(spark, "profile_parquet", data_dir, "series_profile")
-    save_profile(_train_profile(panel(spark, data_dir)), path)
+    save_profile(_train_profile(panel(spark, data_dir, TARGET)), path)
     return load_profile(spark, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.sources.feed import read_feed
-from monthcast.sources.panel import sales_panel
+from monthcast.sources.panel import PANEL_VALUES, sales_panel
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +20,11 @@ def agency_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "agency_master"))
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated monthly panel of the folder's feed."""
-    return sales_panel(feed(spark, data_dir))
+def panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> DataFrame:
+    """The deduplicated monthly panel of the folder's feed, carrying ``values``."""
+    return sales_panel(feed(spark, data_dir), values=values)
+
+
+# Column sets for jobs that need only part of the panel.
+TARGET = ("volume",)
+DATES_ONLY = ()

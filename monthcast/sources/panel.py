@@ -23,11 +23,15 @@ PANEL_KEY = ("agency", "sku", "date")
 PANEL_VALUES = ("volume", "price_regular", "price_actual", "discount_in_percent", "avg_max_temp")
 
 
-def valid_month_rows(feed: DataFrame, month_start_only: bool = True) -> DataFrame:
-    """Feed rows with a parsed date, NaN measures as NULL, ids as stored."""
+def valid_month_rows(feed: DataFrame, month_start_only: bool = True, values=PANEL_VALUES) -> DataFrame:
+    """Feed rows with a parsed date, NaN measures as NULL, ids as stored.
+
+    ``values`` names the measure columns to carry: a consumer that needs
+    only the target asks for it alone, and the scan reads nothing else.
+    """
     d = iso_date("date")
     cols = [F.col("agency"), F.col("sku"), d.alias("date")]
-    cols += [nan_to_null(c).alias(c) for c in PANEL_VALUES if c in feed.columns]
+    cols += [nan_to_null(c).alias(c) for c in values if c in feed.columns]
     cols += [F.col("loaded_at"), F.col("row_idx")]
     rows = feed.select(*cols).where(F.col("date").isNotNull())
     if month_start_only:
@@ -43,13 +47,19 @@ def latest_per_key(rows: DataFrame, key=PANEL_KEY) -> DataFrame:
     return agg.select(*key, *[F.col(f"_rec.{c}").alias(c) for c in values], "_rec.loaded_at", "_rec.row_idx")
 
 
-def sales_panel(feed: DataFrame, keep_load_columns: bool = False) -> DataFrame:
+def sales_panel(feed: DataFrame, keep_load_columns: bool = False, values=PANEL_VALUES) -> DataFrame:
     """The deduplicated panel used by every modelling and audit job.
 
-    Columns: agency, sku, date, volume, price_regular, price_actual,
-    discount_in_percent, avg_max_temp (and loaded_at, row_idx on request).
+    Columns: agency, sku, date, then the requested ``values`` (by default
+    volume, price_regular, price_actual, discount_in_percent, avg_max_temp),
+    and loaded_at, row_idx on request.  The surviving record of a key does
+    not depend on which values are carried: (loaded_at, row_idx) picks it,
+    and rows equal in both are exact copies.
     """
-    panel = latest_per_key(valid_month_rows(feed))
+    if not values and not keep_load_columns:
+        # Only the keys are wanted: a distinct is enough (a hash aggregate).
+        return valid_month_rows(feed, values=()).select(*PANEL_KEY).distinct()
+    panel = latest_per_key(valid_month_rows(feed, values=values))
     if not keep_load_columns:
         panel = panel.drop("loaded_at", "row_idx")
     return panel

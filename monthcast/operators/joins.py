@@ -1,0 +1,38 @@
+"""Joining a fact table to a keyed dimension without trusting its size or its keys' balance.
+
+A dimension (one row per key) is broadcast only after its row count has been
+checked against a bound.  Beyond the bound the join shuffles, and the fact
+side is salted: each fact row gets one of ``salts`` buckets and the
+dimension is replicated once per bucket, so a key holding a third of the
+fact rows is spread over ``salts`` tasks instead of one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_SALTS = 32
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: list[str],
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """``fact`` joined to ``dim`` (unique on ``key``); fact rows are never repeated."""
+    if how not in ("left", "inner"):
+        raise ValueError("join_dimension supports left and inner joins")
+    n_dim = dim.count()
+    if n_dim <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), on=key, how=how)
+    # A hash of the whole fact row: deterministic across retries, and rows of
+    # one hot key differ in their other columns, so they spread over buckets.
+    salt = F.pmod(F.hash(*[F.col(c) for c in fact.columns]), F.lit(salts)).cast("int")
+    salted_fact = fact.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_fact.join(salted_dim, on=key + ["_salt"], how=how).drop("_salt")

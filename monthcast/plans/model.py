@@ -10,7 +10,6 @@ each fit's split-statistics aggregation over the cluster.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,25 +20,10 @@ from monthcast.config import FeatureConfig, TrainConfig
 from monthcast.functions.values import expm1_floor
 from monthcast.operators import features as FE
 from monthcast.operators import metrics as M
-from monthcast.operators.profile import series_profile
 
 FEATURES_VEC = "_features"
 
 
-@dataclass
-class SplitFrames:
-    """Complete training and test rows plus everything needed to rebuild them."""
-
-    train: DataFrame
-    test: DataFrame
-    profile: DataFrame
-    base_year: int
-    raw_names: list[str]
-    safe_names: list[str]
-    train_origin_max: object
-    test_origins: list
-
-
 def model_panel(panel: DataFrame, cfg: FeatureConfig) -> DataFrame:
     """The panel as the model sees it: negative targets are unknown (NULL)."""
     y = F.col(cfg.target_col)
@@ -63,37 +47,6 @@ def split_dates(panel: DataFrame, cfg: FeatureConfig, tcfg: TrainConfig) -> tupl
     return train, test
 
 
-def split_frames(panel: DataFrame, cfg: FeatureConfig, tcfg: TrainConfig) -> SplitFrames:
-    """Training and test rows for the per-horizon models.
-
-    Training rows are built from training-origin rows alone, so their labels
-    never reach past the training window.  Test rows are built over the full
-    history with the training profile and kept at the test origins, unless
-    ``isolated_holdout`` asks for features built on the test window alone.
-    """
-    d = F.col(cfg.date_col)
-    train_dates, test_dates = split_dates(panel, cfg, tcfg)
-    if not train_dates:
-        raise ValueError("no training origin dates left after the test window")
-    last_train = train_dates[-1]
-    train_rows = panel.where(d <= F.lit(last_train))
-    profile = series_profile(train_rows, cfg.id_cols, cfg.date_col, cfg.target_col)
-    base = train_rows.select(F.min(F.year(d))).first()[0]
-    train_feats = FE.build_features(train_rows, cfg, profile=profile if cfg.use_series_profile else None, base=int(base))
-    names = FE.select_features(train_feats, cfg)
-    raw = [r for r, _ in names]
-    safe = [s for _, s in names]
-    needed = raw + cfg.label_cols
-    train = FE.complete_rows(train_feats, needed)
-    if test_dates:
-        source = panel.where(d >= F.lit(test_dates[0])) if tcfg.isolated_holdout else panel
-        test_feats = FE.build_features(source, cfg, profile=profile if cfg.use_series_profile else None, base=int(base))
-        test = FE.complete_rows(test_feats.where(d.isin(*test_dates)), needed)
-    else:
-        test = train.limit(0)
-    return SplitFrames(train, test, profile, int(base), raw, safe, last_train, test_dates)
-
-
 def assemble(df: DataFrame, raw_names: list[str], safe_names: list[str]) -> DataFrame:
     """Rename features to their safe names and pack them into one vector column."""
     renamed = df.select(*[c for c in df.columns if c not in raw_names], *[F.col(r).cast("double").alias(s) for r, s in zip(raw_names, safe_names)])

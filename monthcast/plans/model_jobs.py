@@ -20,6 +20,7 @@ from monthcast.operators import features as FE
 from monthcast.operators import metrics as M
 from monthcast.operators.reshape import forecast_long
 from monthcast.operators.splits import holdout_bounds
+from monthcast.operators.profile import series_profile
 from monthcast.plans import model as ML
 from monthcast.plans.tables import panel, table_path
 from monthcast.session import ensure_checkpoint_dir, work_path
@@ -59,26 +60,38 @@ def train(
     tcfg: TrainConfig = TrainConfig(),
     source_fingerprint: str = "",
 ) -> TrainResult:
-    """Split, fit one model per horizon, evaluate, and write the bundle under ``root``."""
+    """Split, fit one model per horizon, evaluate, and write the bundle under ``root``.
+
+    The model panel is written once under ``root`` and every later step reads
+    that table: the split dates, the profile, and the training and test rows.
+    Both feature frames take the training-window profile from inside their
+    series window; the grouped profile is saved for forecasting.
+    """
     ensure_checkpoint_dir(spark)
     bundle = Bundle(spark, root)
-    data = ML.model_panel(sales, cfg)
-    sf = ML.split_frames(data, cfg, tcfg)
-    bundle.save_profile(sf.profile)
-    profile = bundle.load_profile(cfg.id_cols)
-    # Rebuild both frames against the persisted profile, then write them once.
+    ML.model_panel(sales, cfg).write.mode("overwrite").parquet(f"{root}/panel")
+    data = spark.read.parquet(f"{root}/panel")
     d = F.col(cfg.date_col)
-    train_src = data.where(d <= F.lit(sf.train_origin_max))
-    train_feats = FE.build_features(train_src, cfg, profile=profile if cfg.use_series_profile else None, base=sf.base_year)
-    needed = sf.raw_names + cfg.label_cols
-    train_rows = FE.complete_rows(train_feats, needed)
-    train_rows.write.mode("overwrite").parquet(f"{root}/rows/train")
-    if sf.test_origins:
-        src = data.where(d >= F.lit(sf.test_origins[0])) if tcfg.isolated_holdout else data
-        test_feats = FE.build_features(src, cfg, profile=profile if cfg.use_series_profile else None, base=sf.base_year)
-        test_rows = FE.complete_rows(test_feats.where(d.isin(*sf.test_origins)), needed)
+    train_dates, test_dates = ML.split_dates(data, cfg, tcfg)
+    if not train_dates:
+        raise ValueError("no training origin dates left after the test window")
+    last_train = train_dates[-1]
+    train_src = data.where(d <= F.lit(last_train))
+    base = int(train_src.select(F.min(F.year(d))).first()[0])
+    bundle.save_profile(series_profile(train_src, cfg.id_cols, cfg.date_col, cfg.target_col))
+    profile = bundle.load_profile(cfg.id_cols)
+
+    train_feats = FE.build_features(train_src, cfg, profile_rows=F.lit(True), base=base)
+    names = FE.select_features(train_feats, cfg)
+    raw_names, safe_names = [r for r, _ in names], [s for _, s in names]
+    needed = raw_names + cfg.label_cols
+    FE.complete_rows(train_feats, needed).write.mode("overwrite").parquet(f"{root}/rows/train")
+    if test_dates:
+        src = data.where(d >= F.lit(test_dates[0])) if tcfg.isolated_holdout else data
+        test_feats = FE.build_features(src, cfg, profile_rows=d <= F.lit(last_train), base=base)
+        test_rows = FE.complete_rows(test_feats.where(d.isin(*test_dates)), needed)
     else:
-        test_rows = train_rows.limit(0)
+        test_rows = FE.complete_rows(train_feats, needed).limit(0)
     test_rows.write.mode("overwrite").parquet(f"{root}/rows/test")
     train_rows = spark.read.parquet(f"{root}/rows/train")
     test_rows = spark.read.parquet(f"{root}/rows/test")
@@ -86,11 +99,11 @@ def train(
     if n_train == 0:
         raise ValueError("no complete training row: history too short for the configured lags and horizons")
 
-    models = ML.fit_models(train_rows, sf.raw_names, sf.safe_names, cfg, tcfg)
+    models = ML.fit_models(train_rows, raw_names, safe_names, cfg, tcfg)
     bundle.save_models(models)
     scope = "test" if n_test > 0 else "train"
     eval_rows = test_rows if n_test > 0 else train_rows
-    scored = ML.predict(eval_rows, models, sf.raw_names, sf.safe_names, cfg)
+    scored = ML.predict(eval_rows, models, raw_names, safe_names, cfg)
     wide = M.horizon_metrics(ML.long_errors(scored, cfg), cfg.horizons)
     metrics = M.metrics_table(wide, scope, cfg.horizons)
     bundle.save_metrics(metrics)
@@ -105,10 +118,10 @@ def train(
             "n_series": profile.count(),
             "n_train_samples": n_train,
             "n_test_samples": n_test,
-            "feature_names": sf.safe_names,
-            "raw_feature_names": sf.raw_names,
+            "feature_names": safe_names,
+            "raw_feature_names": raw_names,
             "categorical_features": [],
-            "base_year": sf.base_year,
+            "base_year": base,
             "feature_config": cfg.to_json(),
             "train_config": config_json(tcfg),
             "fingerprint": source_fingerprint,

@@ -74,16 +74,19 @@ def assemble_panel(panel: DataFrame, agency_master: DataFrame) -> DataFrame:
     """Attach each store's catchment covariates to its panel rows.
 
     ``agency_master`` is unique on ``agency``, so a left join never repeats a
-    panel row; stores missing from the master get NULLs.  The join is left to
-    the optimizer: the master grows with the feed, so it is not forced into a
-    broadcast, and adaptive execution broadcasts it when it is small.
+    panel row; stores missing from the master get NULLs.  The master grows
+    with the feed, so it is broadcast only after a row-count check; a larger
+    master is joined by a salted shuffle, which also spreads a store holding
+    a large share of the rows over many tasks.
     """
+    from monthcast.operators.joins import join_dimension
+
     stores = agency_master.select(
         "agency",
         nan_to_null("avg_population").alias("avg_population"),
         nan_to_null("avg_household_income").alias("avg_household_income"),
     )
-    return panel.join(stores, on="agency", how="left").select(
+    return join_dimension(panel, stores, ["agency"], how="left").select(
         "agency", "sku", "date", *PANEL_VALUES, "avg_population", "avg_household_income"
     )
 

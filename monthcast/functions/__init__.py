@@ -1,13 +1,12 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
-from monthcast.functions.dates import iso_date, is_month_start, month_index, strict_iso_date
+from monthcast.functions.dates import iso_date, is_month_start, month_index
 from monthcast.functions.values import clamp, expm1_floor, log1p_checked, nan_to_null, safe_feature_name
 
 __all__ = [
     "iso_date",
     "is_month_start",
     "month_index",
-    "strict_iso_date",
     "clamp",
     "expm1_floor",
     "log1p_checked",

@@ -25,16 +25,6 @@ def iso_date(text) -> Column:
     return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
-def strict_iso_date(text) -> Column:
-    """Like :func:`iso_date`, but raises at run time on non-null text that is not a date."""
-    t = F.trim(_col(text))
-    parsed = iso_date(text)
-    return F.when(
-        t.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable date: '"), _col(text), F.lit("'"))),
-    ).otherwise(parsed)
-
-
 def is_month_start(d) -> Column:
     return F.dayofmonth(_col(d)) == 1
 

@@ -20,6 +20,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings the jobs are tuned for (adaptive execution, skew splits, UTC)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

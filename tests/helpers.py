@@ -21,7 +21,7 @@ def month(y, m):
 
 
 def series(spark, volumes, start=(2020, 1), agency="A1", sku="S1", price=10.0, discount=0.0):
-    """A panel with one series of consecutive months holding ``volumes``."""
+    """A made-up panel with one series of consecutive months holding ``volumes``."""
     rows = []
     y, m = start
     for v in volumes:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthcast.sources import feed as FD
 
+# Made-up feed rows for these tests; some carry deliberately malformed dates.
 ROW = (1, "A1", "S1", "2020-01-01", 5.0, 10.0, 9.0, 10.0, 20.0, dt.datetime(2020, 2, 1))
 
 

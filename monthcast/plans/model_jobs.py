@@ -144,7 +144,31 @@ def ensure_bundle(spark: SparkSession, data_dir: str, tcfg: TrainConfig = TrainC
     return train(spark, panel(spark, data_dir), root, FeatureConfig(), tcfg, fp).bundle
 
 
-def forecast(spark: SparkSession, sales: DataFrame, bundle: Bundle) -> DataFrame:
+def origin_rows(spark: SparkSession, sales: DataFrame, bundle: Bundle) -> DataFrame:
+    """Each series' feature row at its latest date, rebuilt with the bundle's config, profile and base year."""
+    meta = bundle.load_metadata()
+    cfg = bundle.feature_config()
+    data = ML.model_panel(sales, cfg)
+    profile = bundle.load_profile(cfg.id_cols)
+    return FE.build_features(
+        data, cfg, profile=profile if cfg.use_series_profile else None, base=meta["base_year"], mode="predict", origins_only=True
+    )
+
+
+def unforecastable(origins: DataFrame, bundle: Bundle) -> DataFrame:
+    """Series whose origin row misses a feature, with the names of the missing features.
+
+    Such a series never sold, is too short for the longest lag, or is unknown
+    to the training profile; it gets no forecast.
+    """
+    meta = bundle.load_metadata()
+    cfg = bundle.feature_config()
+    names = list(meta["raw_feature_names"])
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in names]), lambda x: x.isNotNull())
+    return origins.select(*cfg.id_cols, cfg.date_col, missing.alias("missing_features")).where(F.size("missing_features") > 0)
+
+
+def forecast(spark: SparkSession, sales: DataFrame, bundle: Bundle, origins: DataFrame | None = None) -> DataFrame:
     """Forecast every series with a complete origin row from the bundle, in long form.
 
     Features are rebuilt with the saved config, profile and base year over
@@ -153,11 +177,8 @@ def forecast(spark: SparkSession, sales: DataFrame, bundle: Bundle) -> DataFrame
     """
     meta = bundle.load_metadata()
     cfg = bundle.feature_config()
-    data = ML.model_panel(sales, cfg)
-    profile = bundle.load_profile(cfg.id_cols)
-    origins = FE.build_features(
-        data, cfg, profile=profile if cfg.use_series_profile else None, base=meta["base_year"], mode="predict", origins_only=True
-    )
+    if origins is None:
+        origins = origin_rows(spark, sales, bundle)
     complete = FE.complete_rows(origins, list(meta["raw_feature_names"]))
     if complete.isEmpty():
         raise ValueError("no series has a complete origin row to forecast from")
@@ -176,10 +197,21 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast 1-4 months past each series' last month; also written as a headed CSV folder."""
+    """Forecast 1-4 months past each series' last month; also written as a headed CSV folder.
+
+    The origin rows (one per series) are written once and read by both the
+    forecast and the list of series that cannot be forecast, which is
+    written beside the forecasts with the features each one misses.
+    """
     bundle = ensure_bundle(spark, data_dir)
-    out = forecast(spark, panel(spark, data_dir), bundle)
-    path = work_path(spark, "batch_forecast", data_dir, "forecast_csv")
+    out_dir = work_path(spark, "batch_forecast", data_dir)
+    origin_rows(spark, panel(spark, data_dir), bundle).write.mode("overwrite").parquet(f"{out_dir}/origins")
+    origins = spark.read.parquet(f"{out_dir}/origins")
+    skipped = unforecastable(origins, bundle)
+    skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_series")
+    log.info("batch_forecast: %d series without a complete origin row", spark.read.parquet(f"{out_dir}/skipped_series").count())
+    out = forecast(spark, None, bundle, origins)
+    path = f"{out_dir}/forecast_csv"
     write_csv(out, path)
     return spark.read.schema("agency string, sku string, forecast_date date, horizon int, y_pred double").option(
         "header", True

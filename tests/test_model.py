@@ -88,3 +88,14 @@ def test_too_short_history_fails(spark, seasonal):
     short = seasonal.where(F.col("date") < "2015-08-01")
     with pytest.raises(ValueError, match="history too short"):
         ML.split_dates(short, FeatureConfig(), TrainConfig(test_size=4))
+
+
+def test_unforecastable_series_are_listed_with_their_missing_features(spark, seasonal, trained):
+    from monthcast.plans.model_jobs import origin_rows, unforecastable
+
+    short = seasonal.where("agency = 'A000'").withColumn("agency", F.lit("NEW")).where("date >= '2019-06-01'")
+    origins = origin_rows(spark, seasonal.unionByName(short), trained.bundle)
+    skipped = unforecastable(origins, trained.bundle).collect()
+    assert [r.agency for r in skipped] == ["NEW"]
+    assert "lag_12" in skipped[0].missing_features and "series_mean_train" in skipped[0].missing_features
+    assert forecast(spark, None, trained.bundle, origins).where("agency = 'NEW'").count() == 0

@@ -28,3 +28,18 @@ def panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> DataFrame:
 # Column sets for jobs that need only part of the panel.
 TARGET = ("volume",)
 DATES_ONLY = ()
+
+
+def panel_from_table(spark: SparkSession, table_root: str, values=PANEL_VALUES) -> DataFrame:
+    """The same panel, served from a keyed panel table that ``upsert_panel`` maintains.
+
+    The table is already one row per key, so reading it replaces the feed's
+    dedup shuffle with a scan, and date filters prune its partitions.  Only
+    first-of-month rows belong to the panel.
+    """
+    from pyspark.sql import functions as F
+
+    from monthcast.sources.table import KeyedPanelTable
+
+    rows = KeyedPanelTable(spark, table_root).read().where(F.dayofmonth("date") == 1)
+    return rows.select("agency", "sku", "date", *values)

@@ -74,3 +74,14 @@ def test_stream_restart_absorbs_late_rows_without_duplicates(spark, sf0001):
         assert abs(tv - r.total_volume) < 1e-6 * max(1.0, abs(r.total_volume))
         assert (mv is None and r.mean_volume is None) or abs(mv - r.mean_volume) < 1e-6 * max(1.0, abs(r.mean_volume))
     assert len(got) == want.count()
+
+
+def test_panel_from_table_equals_the_feed_panel(spark, sf0001):
+    import tempfile
+
+    from monthcast.plans.tables import panel_from_table
+
+    raw = feed(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    merge_feed(spark, raw, root)
+    assert _rows(panel_from_table(spark, root)) == _rows(sales_panel(raw))

@@ -39,8 +39,12 @@ class TrainResult:
     n_test: int
 
 
+# Bumped whenever the bundle layout changes, so an older bundle is retrained.
+BUNDLE_LAYOUT = "bundle-v2"
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Files, sizes and modification times under ``path``: changes when the input does."""
+    """Files, sizes and modification times under ``path`` (and the bundle layout): changes when either does."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +53,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     while it.hasNext():
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    return "|".join([BUNDLE_LAYOUT] + sorted(parts))
 
 
 def train(
@@ -135,11 +139,16 @@ def _bundle_root(spark, data_dir) -> str:
     return work_path(spark, "bundle", data_dir)
 
 
+def _reusable(bundle: Bundle, fp: str) -> bool:
+    return bundle.exists() and bundle.load_metadata().get("fingerprint") == fp
+
+
 def ensure_bundle(spark: SparkSession, data_dir: str, tcfg: TrainConfig = TrainConfig()) -> Bundle:
+    """The bundle trained on this folder's feed, training it first when missing or stale."""
     root = _bundle_root(spark, data_dir)
     bundle = Bundle(spark, root)
     fp = fingerprint(spark, table_path(data_dir, "monthly_volume"))
-    if bundle.exists() and bundle.load_metadata().get("fingerprint") == fp:
+    if _reusable(bundle, fp):
         return bundle
     return train(spark, panel(spark, data_dir), root, FeatureConfig(), tcfg, fp).bundle
 
@@ -265,8 +274,11 @@ def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff, _ = holdout_bounds(p)
     history = p.where(F.col("date") <= cutoff)
     root = work_path(spark, "model_vs_baseline", data_dir)
-    result = train(spark, history, root, cfg, TrainConfig(), "")
-    fc = forecast(spark, history, result.bundle).select("agency", "sku", F.col("horizon").alias("h"), F.col("y_pred").alias("pred_model"))
+    fp = "holdout-4|" + fingerprint(spark, table_path(data_dir, "monthly_volume"))
+    bundle = Bundle(spark, root)
+    if not _reusable(bundle, fp):
+        bundle = train(spark, history, root, cfg, TrainConfig(), fp).bundle
+    fc = forecast(spark, history, bundle).select("agency", "sku", F.col("horizon").alias("h"), F.col("y_pred").alias("pred_model"))
     preds = B.baseline_forecasts(p).join(fc, on=["agency", "sku", "h"], how="left")
     return M.scorecard(
         preds,

@@ -79,9 +79,10 @@ def missing_months(panel: DataFrame, date: str = "date") -> DataFrame:
     latest date.  A series covers as many calendar months as it has distinct
     months, so the count is arithmetic: no calendar is exploded per series.
     """
-    bounds = panel.select(
+    n_months = panel.select(
         (F.months_between(F.trunc(F.max(date), "month"), F.trunc(F.min(date), "month")) + 1).cast("long")
-    ).scalar()
+    ).first()[0]
+    bounds = F.lit(n_months).cast("long")
     # Panel dates are month starts, unique per series: each row covers one month.
     covered = panel.groupBy(*IDS).agg(F.count(F.lit(1)).alias("_covered"))
     return covered.select(*IDS, (bounds - F.col("_covered")).cast("long").alias("n_missing_months"))

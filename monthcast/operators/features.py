@@ -35,14 +35,14 @@ def calendar_columns(date: str = "date") -> list[Column]:
     return [F.sin(angle).alias("month_sin"), F.cos(angle).alias("month_cos"), F.quarter(date).alias("quarter")]
 
 
-def base_year(panel: DataFrame, date: str = "date") -> Column:
-    """Smallest year of the panel dates, as a scalar subquery."""
-    return panel.select(F.min(F.year(date))).scalar()
+def base_year(panel: DataFrame, date: str = "date") -> int | None:
+    """Smallest year of the panel dates (one small job over the date column)."""
+    return panel.select(F.min(F.year(date))).first()[0]
 
 
 def time_index(date: str, base) -> Column:
     """12 * (year - base) + month - 1: consecutive months differ by 1."""
-    b = F.lit(int(base)) if isinstance(base, int) else base
+    b = F.lit(None).cast("int") if base is None else (F.lit(int(base)) if isinstance(base, int) else base)
     return (F.lit(12) * (F.year(date) - b) + F.month(date) - 1).cast("int").alias("time_idx")
 
 

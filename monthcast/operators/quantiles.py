@@ -33,7 +33,9 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs, num_partitio
     ranged = counts.repartitionByRange(num_partitions, group, value).withColumn("_pid", F.spark_partition_id())
 
     local = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local_end", F.sum("_c").over(local))
+    # Read twice below (partition totals and rank placement): checkpointed to
+    # the shared checkpoint folder so the counts are computed once.
+    ranged = ranged.withColumn("_local_end", F.sum("_c").over(local)).checkpoint()
 
     part = ranged.groupBy("_pid", group).agg(F.sum("_c").alias("_pt"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

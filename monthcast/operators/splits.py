@@ -1,10 +1,11 @@
 """Time-based splits of the panel.
 
-Split boundaries are computed as scalar subqueries over the distinct panel
-dates, so every split stays one lazy plan: no dates travel to the driver and
-no cross join is needed.  The distinct-date table is bounded by the calendar
-(at most twelve rows per year), which is what makes the small windows over it
-safe at any data size.
+Split boundaries are single dates: the latest panel date, the n-th latest
+distinct date.  Each is computed once by a small job over the date column
+(Catalyst drops the panel's dedup for it) and enters the plan as a literal,
+so no cross join is needed and every filter that uses it sees a constant.
+The distinct-date table is bounded by the calendar (at most twelve rows per
+year), which is what makes the small windows over it safe at any data size.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 
 def latest_date(panel: DataFrame, date: str = "date") -> Column:
-    """The latest panel date, as a scalar subquery column."""
-    return panel.select(F.max(date)).scalar()
+    """The latest panel date, as a literal."""
+    return F.lit(panel.select(F.max(date)).first()[0]).cast("date")
 
 
 def nth_latest_date(panel: DataFrame, n: int, date: str = "date") -> Column:
-    """The n-th latest distinct date (the earliest of the n latest)."""
+    """The n-th latest distinct date (the earliest of the n latest), as a literal."""
     top = panel.select(date).distinct().orderBy(F.col(date).desc()).limit(n)
-    return top.select(F.min(date)).scalar()
+    return F.lit(top.select(F.min(date)).first()[0]).cast("date")
 
 
 def training_window(panel: DataFrame, n_latest: int = 8, date: str = "date") -> DataFrame:

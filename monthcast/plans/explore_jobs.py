@@ -89,13 +89,19 @@ def _structure_measures(p: DataFrame) -> DataFrame:
 
 
 def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count, mean, std, min, percentiles and max of volume and the series-structure measures."""
-    return X.summary_stats(_structure_measures(panel(spark, data_dir, TARGET)))
+    """count, mean, std, min, percentiles and max of volume and the series-structure measures.
+
+    Six measures derive from the panel and the summary reads them twice, so
+    the panel and the measure table are checkpointed to the shared folder:
+    the feed is deduplicated once.
+    """
+    p = panel(spark, data_dir, TARGET).checkpoint()
+    return X.summary_stats(_structure_measures(p).checkpoint())
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of series length and 60-bin histogram of log1p volume."""
-    p = panel(spark, data_dir, TARGET)
+    p = panel(spark, data_dir, TARGET).checkpoint()
     length = X.series_length(p).select(F.lit("series_length").alias("measure"), F.col("length").cast("double").alias("value"))
     y = F.col("volume")
     logv = p.where(y.isNotNull() & (y > -1)).select(F.lit("log1p_volume").alias("measure"), F.log1p(y).alias("value"))
@@ -168,7 +174,7 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
         "missing_values": Q.missing_values(frame),
         "negative_values": Q.negative_values(frame.drop("loaded_at")),
         "discount_examples": Q.discount_examples(frame),
-        "distribution_summary": X.summary_stats(_structure_measures(p)),
+        "distribution_summary": X.summary_stats(_structure_measures(p).checkpoint()),
         "baseline_scorecard": MT.scorecard(
             BL.baseline_forecasts(p), {"last_value": "pred_last_value", "seasonal_naive": "pred_seasonal_naive"}
         ),

@@ -86,8 +86,7 @@ def long_errors(scored: DataFrame, cfg: FeatureConfig) -> DataFrame:
     return scored.select(F.inline(F.array(*entries)))
 
 
-def evaluate(scored: DataFrame, scope: str, cfg: FeatureConfig) -> DataFrame:
+def evaluate(scored: DataFrame, scope: str, cfg: FeatureConfig, n_rows: int) -> DataFrame:
     """One row: scope, n_eval_rows, per-horizon MAE and WAPE and their means."""
     wide = M.horizon_metrics(long_errors(scored, cfg), cfg.horizons)
-    n = scored.select(F.count(F.lit(1))).scalar()
-    return wide.select(F.lit(scope).alias("scope"), n.alias("n_eval_rows"), *wide.columns)
+    return wide.select(F.lit(scope).alias("scope"), F.lit(int(n_rows)).cast("long").alias("n_eval_rows"), *wide.columns)

@@ -264,7 +264,8 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = meta["scope"]
     rows = spark.read.parquet(f"{bundle.root}/rows/{'test' if scope == 'test' else 'train'}")
     scored = ML.predict(rows, bundle.load_models(cfg.horizons), list(meta["raw_feature_names"]), list(meta["feature_names"]), cfg)
-    return ML.evaluate(scored, scope, cfg)
+    n_rows = meta["n_test_samples"] if scope == "test" else meta["n_train_samples"]
+    return ML.evaluate(scored, scope, cfg, n_rows)
 
 
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from monthcast.operators import explore as X
 from monthcast.operators import quality as Q
 from monthcast.plans.tables import DATES_ONLY, TARGET, feed, panel
+from monthcast.session import ensure_checkpoint_dir
 from monthcast.sources.feed import lenient_ingest as lenient
 
 log = logging.getLogger(__name__)
@@ -95,12 +96,14 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     the panel and the measure table are checkpointed to the shared folder:
     the feed is deduplicated once.
     """
+    ensure_checkpoint_dir(spark)
     p = panel(spark, data_dir, TARGET).checkpoint()
     return X.summary_stats(_structure_measures(p).checkpoint())
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of series length and 60-bin histogram of log1p volume."""
+    ensure_checkpoint_dir(spark)
     p = panel(spark, data_dir, TARGET).checkpoint()
     length = X.series_length(p).select(F.lit("series_length").alias("measure"), F.col("length").cast("double").alias("value"))
     y = F.col("volume")
@@ -158,6 +161,7 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     from monthcast.operators import metrics as MT
     from monthcast.sources.panel import sales_panel
 
+    ensure_checkpoint_dir(spark)
     sales_panel(raw, values=("volume",)).write.mode("overwrite").parquet(f"{out_dir}/panel")
     p = spark.read.parquet(f"{out_dir}/panel")
     frame = lenient(raw)

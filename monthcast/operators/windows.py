@@ -9,7 +9,7 @@ current row, so a row's own target never enters its features.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthcast.functions.values import clamp
@@ -98,7 +98,3 @@ def _c(x) -> Column:
 
 def clamped_discount(col: str = "discount_in_percent", lo: float = 0.0, hi: float = 100.0) -> Column:
     return clamp(col, lo, hi)
-
-
-def with_row_number(df: DataFrame, sw: SeriesWindow, name: str = "rn") -> DataFrame:
-    return df.withColumn(name, sw.row_number())

@@ -194,6 +194,10 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
         F.count_if(F.col("n_spikes") > 0).alias("series"), F.coalesce(F.sum("n_spikes"), F.lit(0)).alias("points")
     )
     length = X.short_series(p).groupBy().pivot("threshold", [4, 8, 12]).agg(F.first("n_series"))
+    gaps = X.missing_months(p).agg(
+        F.count_if(F.col("n_missing_months") > 0).alias("n"),
+        F.try_divide(F.count_if(F.col("n_missing_months") > 0), F.count(F.lit(1))).cast("double").alias("share"),
+    )
     scores = read["baseline_scorecard"].groupBy().pivot("method", ["last_value", "seasonal_naive"]).agg(F.first("wape"))
     parts = [
         _facts("overview", X.panel_overview(frame), {
@@ -201,6 +205,7 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
             "dates": "n_dates", "month_start_share": "month_start_share",
         }),
         _facts("series_structure", length, {"shorter_than_4": "4", "shorter_than_8": "8", "shorter_than_12": "12"}),
+        _facts("series_structure", gaps, {"series_with_missing_months": "n", "share_with_missing_months": "share"}),
         _facts("target", X.target_shape(p), {"skewness": "skewness", "zero_rate": "zero_rate"}),
         _facts("target", streaks, {"dormant_series_12": "d12", "dormant_series_24": "d24"}),
         _facts("target", spikes, {"series_with_spikes": "series", "spike_points": "points"}),

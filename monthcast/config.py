@@ -71,12 +71,13 @@ class TrainConfig:
     """Split sizes and boosted-tree settings.
 
     The tree settings map a leaf-wise booster with 63 leaves onto MLlib's
-    depth-wise trees: depth 6 gives at most 64 leaves.
+    depth-wise trees: depth 6 gives at most 64 leaves.  Sixteen rounds at
+    step 0.1 is where held-out error stops improving much on the feed.
     """
 
     val_size: int = 0
     test_size: int = 4
-    max_iter: int = 8
+    max_iter: int = 16
     step_size: float = 0.1
     max_depth: int = 6
     max_bins: int = 64

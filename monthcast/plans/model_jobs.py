@@ -30,6 +30,21 @@ from monthcast.sources.csv import write_csv
 log = logging.getLogger(__name__)
 
 
+class _Clock:
+    """Logs the wall time of each training step."""
+
+    def __init__(self, name: str):
+        import time
+
+        self._time, self.name = time.time, name
+        self.t = self._time()
+
+    def lap(self, step: str) -> None:
+        now = self._time()
+        log.info("%s: %s in %.1fs", self.name, step, now - self.t)
+        self.t = now
+
+
 @dataclass
 class TrainResult:
     bundle: Bundle
@@ -72,8 +87,10 @@ def train(
     series window; the grouped profile is saved for forecasting.
     """
     ensure_checkpoint_dir(spark)
+    clock = _Clock(root)
     bundle = Bundle(spark, root)
     ML.model_panel(sales, cfg).write.mode("overwrite").parquet(f"{root}/panel")
+    clock.lap("panel written")
     data = spark.read.parquet(f"{root}/panel")
     d = F.col(cfg.date_col)
     train_dates, test_dates = ML.split_dates(data, cfg, tcfg)
@@ -84,6 +101,7 @@ def train(
     base = int(train_src.select(F.min(F.year(d))).first()[0])
     bundle.save_profile(series_profile(train_src, cfg.id_cols, cfg.date_col, cfg.target_col))
     profile = bundle.load_profile(cfg.id_cols)
+    clock.lap("split and profile")
 
     train_feats = FE.build_features(train_src, cfg, profile_rows=F.lit(True), base=base)
     names = FE.select_features(train_feats, cfg)
@@ -100,10 +118,12 @@ def train(
     train_rows = spark.read.parquet(f"{root}/rows/train")
     test_rows = spark.read.parquet(f"{root}/rows/test")
     n_train, n_test = train_rows.count(), test_rows.count()
+    clock.lap("training and test rows written")
     if n_train == 0:
         raise ValueError("no complete training row: history too short for the configured lags and horizons")
 
     models = ML.fit_models(train_rows, raw_names, safe_names, cfg, tcfg)
+    clock.lap("models fitted")
     bundle.save_models(models)
     scope = "test" if n_test > 0 else "train"
     eval_rows = test_rows if n_test > 0 else train_rows
@@ -131,6 +151,7 @@ def train(
             "fingerprint": source_fingerprint,
         }
     )
+    clock.lap("evaluated and saved")
     log.info("trained %s: scope=%s train=%d test=%d", root, scope, n_train, n_test)
     return TrainResult(bundle, bundle.load_metrics(), scope, n_train, n_test)
 

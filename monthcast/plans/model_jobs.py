@@ -20,6 +20,7 @@ from monthcast.operators import features as FE
 from monthcast.operators import metrics as M
 from monthcast.operators.reshape import forecast_long
 from monthcast.operators.splits import holdout_bounds
+from monthcast.operators.windows import SeriesWindow
 from monthcast.operators.profile import series_profile
 from monthcast.plans import model as ML
 from monthcast.plans.tables import panel, table_path
@@ -30,6 +31,21 @@ from monthcast.sources.csv import write_csv
 log = logging.getLogger(__name__)
 
 
+ROWS = {"train": "split=train", "test": "split=test"}
+
+
+def read_rows(spark: SparkSession, root: str, split: str, like: DataFrame | None = None) -> DataFrame:
+    """The complete training or test rows a training run wrote (empty when none survived)."""
+    path = f"{root}/rows/{ROWS[split]}"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.parquet(path)
+    if like is None:
+        raise FileNotFoundError(f"no {split} rows under {root}")
+    return like.limit(0)
+
+
 class _Clock:
     """Logs the wall time of each training step."""
 
@@ -55,7 +71,7 @@ class TrainResult:
 
 
 # Bumped whenever the bundle layout changes, so an older bundle is retrained.
-BUNDLE_LAYOUT = "bundle-v2"
+BUNDLE_LAYOUT = "bundle-v3"
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -103,20 +119,42 @@ def train(
     profile = bundle.load_profile(cfg.id_cols)
     clock.lap("split and profile")
 
-    train_feats = FE.build_features(train_src, cfg, profile_rows=F.lit(True), base=base)
-    names = FE.select_features(train_feats, cfg)
-    raw_names, safe_names = [r for r, _ in names], [s for _, s in names]
-    needed = raw_names + cfg.label_cols
-    FE.complete_rows(train_feats, needed).write.mode("overwrite").parquet(f"{root}/rows/train")
-    if test_dates:
-        src = data.where(d >= F.lit(test_dates[0])) if tcfg.isolated_holdout else data
-        test_feats = FE.build_features(src, cfg, profile_rows=d <= F.lit(last_train), base=base)
-        test_rows = FE.complete_rows(test_feats.where(d.isin(*test_dates)), needed)
+    if test_dates and not tcfg.isolated_holdout:
+        # One window pass over the full history serves both frames.  Features
+        # are causal and the profile mask is the training window, so training
+        # rows match a build on the training prefix alone once each label
+        # whose h-th next row falls after the window is cleared.
+        feats = FE.build_features(data, cfg, profile_rows=d <= F.lit(last_train), base=base)
+        names = FE.select_features(feats, cfg)
+        raw_names, safe_names = [r for r, _ in names], [s for _, s in names]
+        needed = raw_names + cfg.label_cols
+        sw = SeriesWindow(cfg.id_cols, cfg.date_col)
+        split = F.when(d <= F.lit(last_train), F.lit("train")).when(d.isin(*test_dates), F.lit("test"))
+        labels = [
+            F.when((split == "train") & ~(sw.lead(cfg.date_col, h) <= F.lit(last_train)), F.lit(None).cast("double"))
+            .otherwise(F.col(f"y_h{h}"))
+            .alias(f"y_h{h}")
+            for h in cfg.horizons
+        ]
+        plain = [c for c in feats.columns if c not in cfg.label_cols]
+        rows = feats.select(*plain, *labels, split.alias("split")).where(F.col("split").isNotNull())
+        # Both frames in one pass and one write; label-only months are never written.
+        FE.complete_rows(rows, needed).write.mode("overwrite").partitionBy("split").parquet(f"{root}/rows")
     else:
-        test_rows = FE.complete_rows(train_feats, needed).limit(0)
-    test_rows.write.mode("overwrite").parquet(f"{root}/rows/test")
-    train_rows = spark.read.parquet(f"{root}/rows/train")
-    test_rows = spark.read.parquet(f"{root}/rows/test")
+        train_feats = FE.build_features(train_src, cfg, profile_rows=F.lit(True), base=base)
+        names = FE.select_features(train_feats, cfg)
+        raw_names, safe_names = [r for r, _ in names], [s for _, s in names]
+        needed = raw_names + cfg.label_cols
+        FE.complete_rows(train_feats, needed).write.mode("overwrite").parquet(f"{root}/rows/{ROWS['train']}")
+        if test_dates:
+            src = data.where(d >= F.lit(test_dates[0]))
+            test_feats = FE.build_features(src, cfg, profile_rows=d <= F.lit(last_train), base=base)
+            test_rows = FE.complete_rows(test_feats.where(d.isin(*test_dates)), needed)
+        else:
+            test_rows = FE.complete_rows(train_feats, needed).limit(0)
+        test_rows.write.mode("overwrite").parquet(f"{root}/rows/{ROWS['test']}")
+    train_rows = read_rows(spark, root, "train")
+    test_rows = read_rows(spark, root, "test", like=train_rows)
     n_train, n_test = train_rows.count(), test_rows.count()
     clock.lap("training and test rows written")
     if n_train == 0:
@@ -271,7 +309,7 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = ensure_bundle(spark, data_dir)
     meta = bundle.load_metadata()
     cfg = bundle.feature_config()
-    rows = spark.read.parquet(f"{bundle.root}/rows/test")
+    rows = read_rows(spark, bundle.root, "test", like=read_rows(spark, bundle.root, "train"))
     scored = ML.predict(rows, bundle.load_models(cfg.horizons), list(meta["raw_feature_names"]), list(meta["feature_names"]), cfg)
     entries = [F.struct(F.lit(h).alias("horizon"), F.col(f"p_h{h}").alias("y_pred")) for h in cfg.horizons]
     return scored.select(*cfg.id_cols, cfg.date_col, F.inline(F.array(*entries)))
@@ -283,7 +321,7 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = bundle.load_metadata()
     cfg = bundle.feature_config()
     scope = meta["scope"]
-    rows = spark.read.parquet(f"{bundle.root}/rows/{'test' if scope == 'test' else 'train'}")
+    rows = read_rows(spark, bundle.root, "test" if scope == "test" else "train")
     scored = ML.predict(rows, bundle.load_models(cfg.horizons), list(meta["raw_feature_names"]), list(meta["feature_names"]), cfg)
     n_rows = meta["n_test_samples"] if scope == "test" else meta["n_train_samples"]
     return ML.evaluate(scored, scope, cfg, n_rows)

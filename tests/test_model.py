@@ -64,7 +64,7 @@ def test_reloaded_models_predict_identically(spark, seasonal, trained):
     b = trained.bundle
     meta = b.load_metadata()
     cfg = b.feature_config()
-    rows = spark.read.parquet(f"{b.root}/rows/test")
+    rows = spark.read.parquet(f"{b.root}/rows/split=test")
     models = b.load_models(cfg.horizons)
     again = Bundle(spark, b.root).load_models(cfg.horizons)
     p1 = ML.predict(rows, models, meta["raw_feature_names"], meta["feature_names"], cfg).orderBy("agency", "date").collect()
@@ -99,3 +99,24 @@ def test_unforecastable_series_are_listed_with_their_missing_features(spark, sea
     assert [r.agency for r in skipped] == ["NEW"]
     assert "lag_12" in skipped[0].missing_features and "series_mean_train" in skipped[0].missing_features
     assert forecast(spark, None, trained.bundle, origins).where("agency = 'NEW'").count() == 0
+
+
+def test_single_pass_training_rows_equal_a_prefix_build(spark, sf0001):
+    from monthcast.operators import features as FE
+    from monthcast.plans.tables import panel
+
+    cfg = FeatureConfig()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bundle"
+    train(spark, panel(spark, sf0001), root, cfg, TrainConfig(max_iter=2))
+    data = spark.read.parquet(f"{root}/panel")
+    meta = Bundle(spark, root).load_metadata()
+    train_dates, test_dates = ML.split_dates(data, cfg, TrainConfig())
+    prefix = data.where(F.col("date") <= F.lit(train_dates[-1]))
+    direct = FE.build_features(prefix, cfg, profile_rows=F.lit(True), base=meta["base_year"])
+    direct = FE.complete_rows(direct, meta["raw_feature_names"] + cfg.label_cols)
+    stored = spark.read.parquet(f"{root}/rows/split=train").select(*direct.columns)
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    full = FE.build_features(data, cfg, profile_rows=F.col("date") <= F.lit(train_dates[-1]), base=meta["base_year"])
+    want_test = FE.complete_rows(full.where(F.col("date").isin(*test_dates)), meta["raw_feature_names"] + cfg.label_cols)
+    got_test = spark.read.parquet(f"{root}/rows/split=test").select(*want_test.columns)
+    assert got_test.exceptAll(want_test).count() == 0 and want_test.exceptAll(got_test).count() == 0

@@ -85,3 +85,20 @@ def test_panel_from_table_equals_the_feed_panel(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     merge_feed(spark, raw, root)
     assert _rows(panel_from_table(spark, root)) == _rows(sales_panel(raw))
+
+
+def test_stream_reads_a_late_file_with_an_old_timestamp(spark, sf0001):
+    raw = feed(spark, sf0001)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{run}/source"
+    _split_feed(spark, raw, f"{run}/all", 2)
+    os.makedirs(source)
+    first, late = sorted(f for f in os.listdir(f"{run}/all") if f.startswith("monthly_volume"))
+    os.rename(f"{run}/all/{first}", f"{source}/{first}")
+    FS.stream_panel_ingest(spark, source, f"{run}/table", f"{run}/ck")
+    os.rename(f"{run}/all/{late}", f"{source}/{late}")
+    # The late file keeps a modification time a year older than the first one.
+    stamp = os.path.getmtime(f"{source}/{first}") - 365 * 86400
+    os.utime(f"{source}/{late}", (stamp, stamp))
+    table = FS.stream_panel_ingest(spark, source, f"{run}/table", f"{run}/ck")
+    assert _rows(table) == _rows(_expected(raw))

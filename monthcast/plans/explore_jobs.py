@@ -199,6 +199,14 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
         F.try_divide(F.count_if(F.col("n_missing_months") > 0), F.count(F.lit(1))).cast("double").alias("share"),
     )
     scores = read["baseline_scorecard"].groupBy().pivot("method", ["last_value", "seasonal_naive"]).agg(F.first("wape"))
+    # The one-row quality counts share a single pass over the feed.
+    disc = F.col("discount_in_percent")
+    counts = frame.agg(
+        F.count_if(F.col("date").isNull()).alias("n_bad_dates"),
+        F.count_if(F.col("price_actual") > F.col("price_regular")).alias("n_price_violations"),
+        F.count_if(disc > 50).alias("n_above_50"),
+        F.count_if(disc > 100).alias("n_above_100"),
+    )
     parts = [
         _facts("overview", X.panel_overview(frame), {
             "rows": "n_rows", "stores": "n_stores", "products": "n_products", "series": "n_series",
@@ -210,9 +218,10 @@ def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
         _facts("target", streaks, {"dormant_series_12": "d12", "dormant_series_24": "d24"}),
         _facts("target", spikes, {"series_with_spikes": "series", "spike_points": "points"}),
         _facts("quality", Q.duplicate_keys(frame), {"duplicate_rows": "n_duplicate_rows", "duplicate_keys": "n_duplicate_keys"}),
-        _facts("quality", Q.bad_dates(raw), {"bad_dates": "n_bad_dates"}),
-        _facts("quality", Q.price_violations(frame), {"price_violations": "n_price_violations"}),
-        _facts("quality", Q.discount_violations(frame), {"discount_above_50": "n_above_50", "discount_above_100": "n_above_100"}),
+        _facts("quality", counts, {
+            "bad_dates": "n_bad_dates", "price_violations": "n_price_violations",
+            "discount_above_50": "n_above_50", "discount_above_100": "n_above_100",
+        }),
         _facts("baselines", scores, {"wape_last_value": "last_value", "wape_seasonal_naive": "seasonal_naive"}),
     ]
     out = parts[0]

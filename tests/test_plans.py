@@ -48,3 +48,17 @@ def test_holdout_filter_is_applied_before_the_dedup_shuffle(spark, sf0001):
     for block in plan.split("Exchange hashpartitioning(agency")[1:]:
         below = block.split("FileScan")[0]
         assert "Filter" in below, plan
+
+
+def test_top_series_pushes_its_keys_into_the_scan(spark, sf0001, capsys):
+    explore_jobs.top_series(spark, sf0001).explain("formatted")
+    out = capsys.readouterr().out
+    pushed = [line for line in out.splitlines() if "PushedFilters" in line]
+    assert any("EqualTo(agency" in line and "EqualTo(sku" in line for line in pushed), out
+
+
+def test_volume_only_jobs_read_a_pruned_schema(spark, sf0001, capsys):
+    baseline_jobs.baseline_scorecard(spark, sf0001).explain("formatted")
+    out = capsys.readouterr().out
+    schemas = [line for line in out.splitlines() if "ReadSchema" in line]
+    assert schemas and all("price_regular" not in line and "avg_max_temp" not in line for line in schemas), out

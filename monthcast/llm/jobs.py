@@ -6,8 +6,10 @@ Every job takes a ``SparkSession`` and a folder that holds ``documents.parquet``
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from monthcast.llm import byte_bpe as BPE
 from monthcast.llm import kd_shards as KD
 from monthcast.llm import language_id as LID
 from monthcast.llm import mixing as MX
+from monthcast.llm import neighbours as NB
+from monthcast.llm import phrases as PH
 from monthcast.llm import quality as QR
 from monthcast.llm import secrets as SEC
 from monthcast.llm import simhash as SIM
+from monthcast.llm import token_counts as TOK
 from monthcast.llm.common import checkpointed, read_documents, word_count
 
 
@@ -93,3 +98,54 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and name the group of near-copies it belongs to."""
     grouped = SIM.group(read_documents(spark, data_dir).select("doc_id", "text"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def count_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """How many word pieces every document has, to size a training run without encoding it."""
+    ranks = BPE.load_ranks(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = read_documents(spark, data_dir)
+    return docs.select("doc_id", TOK.count_tokens(F.col("text"), ranks).alias("own")).select("doc_id", "own.*")
+
+
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and an edit of it, and compare both with the document that follows.
+
+    The edit replaces the document's last third by the start of the next
+    document: its fingerprint should stay near, the next document's should not.
+    """
+
+    def rows(pairs):
+        before = None  # the fingerprint of the last pair's next document is not known yet, so each row waits for it
+        out = []
+        for doc_id, text, after in pairs:
+            cut = len(text) - len(text) // 3
+            edited = text[:cut] + after[: len(text) // 3]
+            own, other = PH.fingerprints(text[:cut], [text[cut:], edited[cut:]])
+            if before:
+                out.append(finish(before, own if before["_next"] == text else PH.fingerprints(before["_next"], [""])[0]))
+            before = {
+                "doc_id": doc_id,
+                "n_chars": len(text),
+                "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
+                "fingerprint": own,
+                "edited_fingerprint": other,
+                "near_edited": PH.likeness(own, other),
+                "_next": after,
+            }
+            if len(out) == 1000:
+                yield pa.RecordBatch.from_pylist(out, schema=arrow)
+                out = []
+        if before:
+            out.append(finish(before, PH.fingerprints(before["_next"], [""])[0]))
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=arrow)
+
+    def finish(row, following):
+        del row["_next"]
+        return row | {"near_next": PH.likeness(row["fingerprint"], following)}
+
+    kinds = [("doc_id", pa.int64()), ("n_chars", pa.int64())]
+    kinds += [(n, pa.string()) for n in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    arrow = pa.schema(kinds + [("near_edited", pa.float64()), ("near_next", pa.float64())])
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return NB.with_following(read_documents(spark, data_dir).select("doc_id", "text"), rows, schema)

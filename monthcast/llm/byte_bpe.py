@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A worker forgets its pieces when it holds this many.
-KNOWN_PIECES = 1 << 19
+KNOWN_PIECES = 1 << 18
 #: Longer texts are cut for the split, at a place where a piece begins in any case.
 PART_CHARS = 1 << 20
 
@@ -38,11 +38,24 @@ def byte_characters() -> list[str]:
 
 class Codec:
     def __init__(self, ranks: bytes):
+        self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
+        chars = byte_characters()
+        self.shown = {t: "".join(chars[b] for b in t) for t in self.ranks}
+        back = {c: b for b, c in enumerate(chars)}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for t, r in self.ranks.items():
+            self.tokens[r] = bytes(back[c] for c in self.shown[t])
+        self.lengths = np.array([len(t) for t in self.tokens])
+        self.split = regex.compile(PATTERN)
+        self.cut = regex.compile(r"(?<=\S) (?=\S)")
+        self.known: dict[str, bytes] = {}
+
+    @cached_property
+    def model(self):
+        """The merges, built by the first text to encode; decoding does without."""
         from tokenizers import Tokenizer, models, pre_tokenizers
 
-        tokens = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
-        chars = byte_characters()
-        shown = {t: "".join(chars[b] for b in t) for t in tokens}
+        tokens, shown = self.ranks, self.shown
         # Any two neighbours that form a token may merge; the lowest rank goes first.
         merges = [
             (shown[t[:i]], shown[t[i:]])
@@ -51,16 +64,9 @@ class Codec:
             if t[:i] in tokens and t[i:] in tokens
         ]
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.model = Tokenizer(models.BPE(vocab={shown[t]: r for t, r in tokens.items()}, merges=merges))
-        self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.split = regex.compile(PATTERN)
-        self.cut = regex.compile(r"(?<=\S) (?=\S)")
-        self.known: dict[str, bytes] = {}
-        back = {c: b for b, c in enumerate(chars)}
-        self.tokens = [b""] * (max(tokens.values()) + 1)
-        for t, r in tokens.items():
-            self.tokens[r] = bytes(back[c] for c in shown[t])
-        self.lengths = np.array([len(t) for t in self.tokens])
+        model = Tokenizer(models.BPE(vocab={shown[t]: r for t, r in tokens.items()}, merges=merges))
+        model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return model
 
     def parts(self, text: str) -> Iterator[str]:
         start = 0

@@ -20,6 +20,7 @@ from monthcast.llm import mixing as MX
 from monthcast.llm import neighbours as NB
 from monthcast.llm import phrases as PH
 from monthcast.llm import quality as QR
+from monthcast.llm import repeats as REP
 from monthcast.llm import secrets as SEC
 from monthcast.llm import simhash as SIM
 from monthcast.llm import token_counts as TOK
@@ -149,3 +150,9 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     arrow = pa.schema(kinds + [("near_edited", pa.float64()), ("near_next", pa.float64())])
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return NB.with_following(read_documents(spark, data_dir).select("doc_id", "text"), rows, schema)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return REP.remove_repeats(docs).select("doc_id", "own.*")

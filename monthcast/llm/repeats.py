@@ -10,9 +10,9 @@ marks that they must share:
    few *stretches*, each a range of starts filed under one piece.  Pieces that
    occur once in the corpus end the matter for all of their strings.
 2. Stretches that are equal as a whole repeat as a whole.
-3. What is left are stretches where a repeat begins or ends.  There, and in one
-   of each group of equal stretches that such a one may match, every string is
-   hashed and counted on its own.
+3. What is left are stretches where a repeat begins or ends, and one of each
+   group of equal stretches that such a one may match.  They go through the same
+   steps with a longer piece, which leaves few strings to count one by one.
 
 Hashes have 64 bits.  Copies are counted in map tasks first, so a passage that
 a third of all documents share costs no task more than any other.
@@ -21,6 +21,7 @@ a third of all documents share costs no task more than any other.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from pyspark.sql.functions import arrow_udf
 from monthcast.llm.common import checkpointed
 
 LENGTH = 400
-PIECE = 128
+#: The first is short, for few stretches per text; the second tells nearly all unequal strings apart.
+PIECES = (128, 320)
 _CHUNK_BITS = 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -67,19 +69,20 @@ def hasher() -> Hasher:
     return _hasher[0]
 
 
-def _chunks(text: str | None, length: int):
-    """(offset, bytes) of parts that overlap, so that each string of ``length`` bytes starts in just one."""
+def _parts(text: str | None, length: int, ranges=None):
+    """(offset, bytes) of parts in each of which whole strings of ``length`` bytes start; no string starts in two."""
     raw = np.frombuffer((text or "").encode(), np.uint8)
     step = (1 << _CHUNK_BITS) - length
-    for at in range(0, max(len(raw) - length + 1, 0), step):
-        yield at, raw[at : at + step + length - 1]
+    for first, last in ranges or [(0, len(raw) - length)]:
+        for at in range(first, last + 1, step):
+            yield at, raw[at : min(at + step, last + 1) + length - 1]
 
 
-def stretches(text: str | None, length: int = LENGTH, piece: int = PIECE) -> list[tuple[int, int, int, int]]:
-    """(first start, last start, piece hash, hash of the whole stretch), in order."""
+def stretches(text: str | None, length: int = LENGTH, piece: int = PIECES[0], ranges=None) -> list[tuple[int, int, int, int]]:
+    """(first start, last start, piece hash, hash of the whole stretch) for all starts, or those in ``ranges``."""
     own, out = hasher(), []
     place = np.uint64((1 << _CHUNK_BITS) - 1)
-    for offset, raw in _chunks(text, length):
+    for offset, raw in _parts(text, length, ranges):
         sums = own.sums(raw)
         at = np.arange(len(raw) - piece + 1)
         pieces = own.between(sums, at, at + piece)
@@ -101,9 +104,8 @@ def stretches(text: str | None, length: int = LENGTH, piece: int = PIECE) -> lis
 def strings(text: str | None, ranges, length: int = LENGTH) -> list[tuple[int, int]]:
     """(start, hash) of every string of ``length`` bytes that starts in one of the ranges."""
     own, out = hasher(), []
-    for offset, raw in _chunks(text, length):
-        inside = [np.arange(max(a, offset), min(b, offset + len(raw) - length) + 1) for a, b in ranges]
-        at = np.concatenate([np.zeros(0, np.int64), *inside]) - offset
+    for offset, raw in _parts(text, length, ranges):
+        at = np.arange(len(raw) - length + 1)
         hashes = own.between(own.sums(raw), at, at + length)
         out += zip((at + offset).tolist(), hashes.view(np.int64).tolist(), strict=True)
     return out
@@ -121,7 +123,7 @@ def without(text: str | None, ranges, length: int = LENGTH) -> dict:
     return {"kept": raw[~gone].tobytes(), "n_bytes": len(raw), "n_removed": int(gone.sum()), "n_spans": spans}
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, pieces: tuple = PIECES) -> DataFrame:
     """(doc_id, own) for rows of (doc_id, text); ``own`` has kept_sha256, n_bytes, n_removed and n_spans.
 
     ``doc_id`` must be unique.  NULL text counts as empty, and texts shorter
@@ -133,47 +135,57 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
         fields = pa.struct(list(zip(names, kinds, strict=True)))
         return pa.array([[dict(zip(names, v, strict=True)) for v in row] for row in values], pa.list_(fields))
 
-    @arrow_udf("array<struct<a: int, b: int, piece: long, whole: long>>")
-    def find(texts: pa.Array) -> pa.Array:
-        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-        return rows([stretches(t.as_py(), length, piece) for t in texts], ["a", "b", "piece", "whole"], kinds)
+    def pairs(ranges: pa.Array) -> list:
+        return [[(r["a"], r["b"]) for r in own.as_py() or ()] for own in ranges]
+
+    def stretches_by(piece: int):
+        @arrow_udf("array<struct<a: int, b: int, piece: long, whole: long>>")
+        def find(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+            found = [stretches(t.as_py(), length, piece, own) for t, own in zip(texts, pairs(ranges), strict=True)]
+            return rows(found, ["a", "b", "piece", "whole"], kinds)
+
+        return find
 
     @arrow_udf("array<struct<a: int, string: long>>")
     def singly(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        found = [strings(t.as_py(), [(r["a"], r["b"]) for r in own.as_py()], length) for t, own in zip(texts, ranges, strict=True)]
+        found = [strings(t.as_py(), own, length) for t, own in zip(texts, pairs(ranges), strict=True)]
         return rows(found, ["a", "string"], [pa.int32(), pa.int64()])
 
     @arrow_udf("kept_sha256 string, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         out = []
-        for t, own in zip(texts, ranges, strict=True):
-            r = without(t.as_py(), [(r["a"], r["b"]) for r in own.as_py() or ()], length)
+        for t, own in zip(texts, pairs(ranges), strict=True):
+            r = without(t.as_py(), own, length)
             out.append({"kept_sha256": hashlib.sha256(r.pop("kept")).hexdigest(), **r})
         return pa.array(out, pa.struct([("kept_sha256", pa.string()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans"))]))
 
-    every = docs.select("doc_id", F.explode(find("text")).alias("s")).select("doc_id", "s.*")
+    ranges = F.collect_list(F.struct("a", "b")).alias("ranges")
+    texts = docs.select("doc_id", "text")
+    left = texts.withColumn("ranges", F.lit(None).cast("array<struct<a: int, b: int>>"))
+    gone = []
+    for piece in pieces:
+        marked = _settle(left.select("doc_id", F.explode(stretches_by(piece)("text", "ranges")).alias("s")).select("doc_id", "s.*"))
+        gone.append(marked.where("repeats").select("doc_id", "a", "b"))
+        left = texts.join(marked.where("open").groupBy("doc_id").agg(ranges), "doc_id")
+    alone = left.select("doc_id", F.explode(singly("text", "ranges")).alias("s")).select("doc_id", "s.*")
+    twice = alone.groupBy("string").count().where("count > 1").select("string")
+    gone.append(alone.join(twice, "string").select("doc_id", "a", F.col("a").alias("b")))
+    removed = reduce(DataFrame.union, gone).groupBy("doc_id").agg(ranges)
+    return texts.join(removed, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("own"))
+
+
+def _settle(every: DataFrame) -> DataFrame:
+    """Which stretches repeat as a whole, and which are open: they may hold strings of another kind of stretch.
+
+    Of equal stretches only the first stays open.  Stretches of which neither
+    holds are left out.
+    """
     shared = every.groupBy("piece").count().where("count > 1").select("piece")
     likely = checkpointed(every.join(shared, "piece"))
     classes = likely.groupBy("piece", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "a")).alias("first"))
     kinds = classes.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds"))
     known = classes.join(kinds, "piece").where("copies > 1 or kinds > 1")
-    marked = checkpointed(
-        likely.join(known, ["piece", "whole"]).select(
-            "doc_id",
-            "a",
-            "b",
-            (F.col("copies") > 1).alias("repeats"),
-            ((F.col("kinds") > 1) & (F.struct("doc_id", "a") == F.col("first"))).alias("open"),
-        )
-    )
-    ranges = F.collect_list(F.struct("a", "b")).alias("ranges")
-    texts = docs.select("doc_id", "text")
-    alone = (
-        texts.join(marked.where("open").groupBy("doc_id").agg(ranges), "doc_id")
-        .select("doc_id", F.explode(singly("text", "ranges")).alias("s"))
-        .select("doc_id", "s.*")
-    )
-    twice = alone.groupBy("string").count().where("count > 1").select("string")
-    edges = alone.join(twice, "string").select("doc_id", "a", F.col("a").alias("b"))
-    gone = marked.where("repeats").select("doc_id", "a", "b").union(edges).groupBy("doc_id").agg(ranges)
-    return texts.join(gone, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("own"))
+    is_open = (F.col("kinds") > 1) & (F.struct("doc_id", "a") == F.col("first"))
+    marked = likely.join(known, ["piece", "whole"]).select("doc_id", "a", "b", (F.col("copies") > 1).alias("repeats"), is_open.alias("open"))
+    return checkpointed(marked)

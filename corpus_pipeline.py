@@ -54,9 +54,8 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids with the character each begins at; ``intact`` says that decoding gives the text back."""
     ready(spark)
     ranks = byte_bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = docs.withColumn("_tokens", byte_bpe.encode_with_offsets(F.col("text"), ranks))
-    same = byte_bpe.decode(F.col("_tokens.ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "lang", "source", "_tokens.ids", "_tokens.starts", same.alias("intact"))
+    tokens = docs.withColumn("_tokens", byte_bpe.round_trip(F.col("text"), ranks))
+    return tokens.select("doc_id", "lang", "source", "_tokens.*")
 
 
 STAGES = [

@@ -135,20 +135,26 @@ def encode(text: Column, ranks: Broadcast) -> Column:
     return ids(text)
 
 
-def encode_with_offsets(text: Column, ranks: Broadcast) -> Column:
-    """A struct of ``ids`` and ``starts``: for each token, the position of the character it begins in.
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """A struct of ``ids``, ``starts`` and ``intact``.
 
-    A character that is split over tokens gives each of them the same start.
+    ``starts`` has, for each token, the position of the character it begins in;
+    a character that is split over tokens gives each of them the same start.
+    ``intact`` says that decoding the ids gives the text back.
     """
 
-    @arrow_udf("ids array<int>, starts array<int>")
+    @arrow_udf("ids array<int>, starts array<int>, intact boolean")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         c = codec(ranks.value)
         for batch in batches:
-            texts = [t.as_py() or "" for t in batch]
-            ids = [c.encode(t) for t in texts]
-            starts = [c.starts(t, i) for t, i in zip(texts, ids, strict=True)]
-            yield pa.StructArray.from_arrays([_lists(ids, pa.int32()), _lists(starts, pa.int32())], ["ids", "starts"])
+            ids, starts, intact = [], [], []
+            for t in batch:
+                text = t.as_py() or ""
+                ids.append(c.encode(text))
+                starts.append(c.starts(text, ids[-1]))
+                intact.append(c.decode(ids[-1]) == text.encode())
+            columns = [_lists(ids, pa.int32()), _lists(starts, pa.int32()), pa.array(intact, pa.bool_())]
+            yield pa.StructArray.from_arrays(columns, ["ids", "starts", "intact"])
 
     return tokens(text)
 

@@ -17,13 +17,15 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 #: Texts go to Python in batches of this size, so that a run of very long documents fits a worker.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def ready(spark: SparkSession) -> None:
     """Set what Python tasks need: bounded batches, and the folder of this library where it is not installed."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    workers = spark.sparkContext.environment
+    workers.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    workers.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")  # idle workers give memory back
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

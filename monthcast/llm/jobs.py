@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     sized = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     plan = checkpointed(MX.plan_mix(sized, MX.rotating_weights, budget_share=1.5, max_epochs=2))
-    taken = MX.take(sized, plan)
+    taken = MX.take(sized, MX.small(plan))
     return taken.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats") + F.col("extra")).alias("taken"), "source"
     )

@@ -129,7 +129,7 @@ def fit(labelled: DataFrame, per_language: int = FIT_DOCUMENTS, centroids: int =
     for i in range(_length_class(min(EXTRACTS)), 21):
         own = score[_length_class(letters) == i]
         if len(own) >= 20:
-            limit = 0.6 * float(np.quantile(own, 0.01))
+            limit = 0.4 * float(np.quantile(own, 0.01))
         model.nearest_allowed[i] = limit
     return model
 

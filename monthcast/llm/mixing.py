@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from monthcast.llm.common import checkpointed, word_count
 
 BUCKET_BITS = 12
+BROADCAST_SOURCES = 10_000
 SEED = 20240229
 
 
@@ -103,6 +104,11 @@ def plan_mix(sized: DataFrame, weigh, budget_share: float, max_epochs: float, se
     )
 
 
+def small(plan: DataFrame) -> DataFrame:
+    """Mark a plan of few sources for broadcast, so that texts stay where they are; a larger one is joined by shuffle."""
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+
+
 def take(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
     """Add the plan's columns and ``extra`` to rows with doc_id, source and size.
 
@@ -140,5 +146,5 @@ def mix(docs: DataFrame, weigh=rotating_weights, budget_share=1.5, max_epochs=2,
         F.array_repeat(text, F.col("repeats").cast("int")),
         F.when(F.col("extra") > 0, F.array(part)).otherwise(F.array().cast("array<string>")),
     )
-    taken = take(rows, checkpointed(plan), seed).withColumn("_copy", F.explode(copies))
+    taken = take(rows, small(checkpointed(plan)), seed).withColumn("_copy", F.explode(copies))
     return taken.select(*[(F.col("_copy") if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

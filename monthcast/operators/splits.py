@@ -45,11 +45,11 @@ def temporal_split(
     """
     need = horizon + val_size + test_size
     per_date = panel.groupBy(date).agg(F.count(F.lit(1)).alias("n_rows"))
+    if (found := panel.select(date).where(F.col(date).isNotNull()).distinct().count()) < need:
+        raise ValueError(f"history too short: {found} distinct dates, need at least {need}")
     # The per-date table is calendar-bounded, so one ordered window over it is cheap.
     back = Window.orderBy(F.col(date).desc())
-    ranked = per_date.withColumn("_pos", F.row_number().over(back)).withColumn(
-        "_total", F.count(F.lit(1)).over(Window.partitionBy())
-    )
+    ranked = per_date.withColumn("_pos", F.row_number().over(back))
     pos = F.col("_pos")
     split = (
         F.when(pos <= horizon, F.lit("unused"))
@@ -57,11 +57,7 @@ def temporal_split(
         .when(pos <= horizon + test_size + val_size, F.lit("val"))
         .otherwise(F.lit("train"))
     )
-    guarded = F.when(
-        F.col("_total") < need,
-        F.raise_error(F.lit(f"history too short: need at least {need} distinct dates")),
-    ).otherwise(split)
-    return ranked.select(F.col(date), guarded.alias("split"), F.col("n_rows"))
+    return ranked.select(F.col(date), split.alias("split"), F.col("n_rows"))
 
 
 def cutoff_split(panel: DataFrame, n: int = 4, date: str = "date") -> DataFrame:

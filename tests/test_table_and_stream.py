@@ -3,7 +3,11 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from monthcast.operators.explore import monthly_trend
+from monthcast.operators.splits import temporal_split
 from monthcast.plans.tables import feed
 from monthcast.sources.panel import latest_per_key, sales_panel, upsert_rows
 from monthcast.sources.table import TABLE_COLUMNS, KeyedPanelTable, merge_feed
@@ -102,3 +106,67 @@ def test_stream_reads_a_late_file_with_an_old_timestamp(spark, sf0001):
     os.utime(f"{source}/{late}", (stamp, stamp))
     table = FS.stream_panel_ingest(spark, source, f"{run}/table", f"{run}/ck")
     assert _rows(table) == _rows(_expected(raw))
+
+
+def _volumes(df):
+    return {r["date"]: round(r["total_volume"], 6) for r in df.collect()}
+
+
+@pytest.mark.parametrize("batch", [0, 1])
+def test_trend_restart_after_a_stop_between_merge_and_totals(spark, sf0001, monkeypatch, batch):
+    raw = feed(spark, sf0001)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_feed(spark, raw, f"{run}/source", 2)
+    apply = FS.StreamedPanel.apply
+
+    def stop_after_merge(self, rows, batch_id):
+        touched = apply(self, rows, batch_id)
+        if batch_id == batch:
+            raise RuntimeError("stopped")
+        return touched
+
+    args = (spark, f"{run}/source", f"{run}/trend", f"{run}/ck", 1)
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped"):
+        m.setattr(FS.StreamedPanel, "apply", stop_after_merge)
+        FS.stream_monthly_trend(*args)
+    assert _volumes(FS.stream_monthly_trend(*args)) == _volumes(monthly_trend(sales_panel(raw)))
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_merge_that_stops_while_publishing_changes_nothing(spark, sf0001, monkeypatch, stored):
+    raw = feed(spark, sf0001)
+    first, second = raw.randomSplit([0.5, 0.5], seed=5)
+    table = KeyedPanelTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    if stored:
+        table.merge(upsert_rows(first))
+    before = _rows(table.read())
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(KeyedPanelTable, "_publish", stop)
+        table.merge(upsert_rows(second))
+    assert _rows(table.read()) == before
+    want = raw if stored else second
+    assert _rows(table.merge(upsert_rows(second))) == _rows(_expected(want))
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf0001):
+    raw = feed(spark, sf0001)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.repartition(3).write.parquet(f"{run}/monthly_volume.parquet")
+    assert _rows(FS.stream_panel_ingest(spark, run, f"{run}/t", f"{run}/ck")) == _rows(_expected(raw))
+    assert FS.stream_quality_counts(spark, run, f"{run}/q", f"{run}/qck").first().n_rows == raw.count()
+
+
+def test_streams_without_a_valid_date_give_empty_tables(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed(spark, sf0001).limit(20).withColumn("date", F.lit("NA")).write.parquet(f"{run}/monthly_volume.parquet")
+    assert FS.stream_panel_ingest(spark, run, f"{run}/t", f"{run}/ck").count() == 0
+    assert FS.stream_monthly_trend(spark, run, f"{run}/m", f"{run}/mck").count() == 0
+
+
+def test_temporal_split_fails_without_enough_dates(spark):
+    with pytest.raises(ValueError, match="history too short"):
+        temporal_split(spark.createDataFrame([], "date date"))

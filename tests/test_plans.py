@@ -34,6 +34,7 @@ def test_no_python_evaluation(spark, sf0001, job):
 
 
 def test_feature_build_shuffles_the_panel_once_by_series(spark, sf0001):
+    spark.catalog.clearCache()  # a panel that another test caches would appear in the plan
     df = feature_jobs.build_features(spark, sf0001)
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, fields
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,8 @@ class TrainConfig:
     seed: int = 42
     checkpoint_interval: int = 10
     isolated_holdout: bool = False
-    extra: dict = field(default_factory=dict)
+    #: Horizons fitted at the same time; each holds its own copy of the training rows.
+    parallel_fits: int = 4
 
     def gbt_params(self) -> dict:
         return {

@@ -27,9 +27,3 @@ def iso_date(text) -> Column:
 
 def is_month_start(d) -> Column:
     return F.dayofmonth(_col(d)) == 1
-
-
-def month_index(d) -> Column:
-    """Months since year 0: consecutive months differ by exactly 1."""
-    d = _col(d)
-    return F.year(d) * 12 + F.month(d) - 1

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.operators.quality import key_counts
 from monthcast.operators.quantiles import exact_percentiles
 from monthcast.operators.windows import SeriesWindow
 
@@ -21,20 +22,25 @@ SUMMARY_PROBS = (0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 SUMMARY_NAMES = ("p1", "p5", "p10", "p25", "p50", "p75", "p90", "p95", "p99")
 
 
-def panel_overview(frame: DataFrame, date: str = "date") -> DataFrame:
+def panel_overview(frame: DataFrame) -> DataFrame:
     """One row: rows, columns, distinct stores, products, series and dates, date range, month-start share."""
-    d = F.col(date)
-    n = F.count(F.lit(1))
-    return frame.agg(
-        n.alias("n_rows"),
-        F.lit(len(frame.columns)).cast("int").alias("n_columns"),
+    return overview(key_counts(frame), len(frame.columns))
+
+
+def overview(per_key: DataFrame, n_columns: int) -> DataFrame:
+    """:func:`panel_overview` from the rows per key (``_n``)."""
+    d, n = F.col("date"), F.col("_n")
+    rows = F.coalesce(F.sum(n), F.lit(0))
+    return per_key.agg(
+        rows.alias("n_rows"),
+        F.lit(n_columns).cast("int").alias("n_columns"),
         F.count_distinct("agency").alias("n_stores"),
         F.count_distinct("sku").alias("n_products"),
         F.count_distinct("agency", "sku").alias("n_series"),
         F.count_distinct(d).alias("n_dates"),
         F.min(d).alias("date_min"),
         F.max(d).alias("date_max"),
-        F.try_divide(F.count_if(F.dayofmonth(d) == 1), n).cast("double").alias("month_start_share"),
+        F.try_divide(F.coalesce(F.sum(F.when(F.dayofmonth(d) == 1, n)), F.lit(0)), rows).cast("double").alias("month_start_share"),
     )
 
 

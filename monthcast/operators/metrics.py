@@ -157,3 +157,28 @@ SELECT 'test' AS scope, CAST(h AS VARCHAR) AS horizon, mae, wape FROM full_h
 UNION ALL
 SELECT 'test', 'overall', CASE WHEN count(mae) = 4 THEN avg(mae) END, CASE WHEN count(wape) = 4 THEN avg(wape) END FROM full_h
 """
+
+# Continues the holdout WITH list too.
+SEGMENT_SCORECARD_SQL = """
+, past AS (SELECT p.* FROM panel p, cut WHERE p.d <= cut.c)
+, marked AS (
+  SELECT *, sum(CASE WHEN y = 0 THEN 0 ELSE 1 END) OVER (PARTITION BY agency, sku ORDER BY d) AS run FROM past
+)
+, runs AS (SELECT agency, sku, run, count(*) FILTER (WHERE y = 0) AS zeros, sum(y) AS volume FROM marked GROUP BY ALL)
+, series AS (
+  SELECT agency, sku, sum(volume) AS volume,
+         CASE WHEN max(zeros) >= 12 THEN 'dormant' WHEN max(zeros) > 0 THEN 'intermittent' ELSE 'regular' END AS segment
+  FROM runs GROUP BY ALL
+)
+, scored AS (
+  SELECT segment, count(y) AS n_scored,
+         sum(abs(pred_lv - y)) / (sum(abs(y)) FILTER (WHERE pred_lv IS NOT NULL) + 1e-9) AS last_value_wape,
+         sum(abs(pred_sn - y)) / (sum(abs(y)) FILTER (WHERE pred_sn IS NOT NULL) + 1e-9) AS seasonal_naive_wape
+  FROM preds JOIN series USING (agency, sku) GROUP BY segment
+)
+SELECT segment, count(series.agency) AS n_series, coalesce(sum(volume), 0) AS total_volume,
+       coalesce(any_value(n_scored), 0) AS n_scored, any_value(last_value_wape) AS last_value_wape,
+       any_value(seasonal_naive_wape) AS seasonal_naive_wape
+FROM (SELECT unnest(['regular', 'intermittent', 'dormant']) AS segment)
+LEFT JOIN series USING (segment) LEFT JOIN scored USING (segment) GROUP BY segment
+"""

@@ -65,10 +65,6 @@ def profile_columns_in_window(
     ]
 
 
-def series_age(rows: DataFrame, ids=("agency", "sku"), date: str = "date", target: str = "volume") -> DataFrame:
-    return series_profile(rows, ids, date, target).select(*ids, "series_age_train")
-
-
 def apply_profile(df: DataFrame, profile: DataFrame | None, ids=("agency", "sku")) -> DataFrame:
     """Left-join the profile; series absent from it get NULLs.
 

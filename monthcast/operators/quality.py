@@ -14,28 +14,47 @@ from pyspark.sql import types as T
 from monthcast.functions.dates import iso_date
 
 
-def _unpivot_row(wide: DataFrame, names, value: str) -> DataFrame:
-    rows = [F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias(value)) for n in names]
-    return wide.select(F.inline(F.array(*rows)))
+def column_counts(frame: DataFrame) -> DataFrame:
+    """All conditional counts of the checks below in one pass and one row."""
+    numeric = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.NumericType)]
+    return frame.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"null_{c}") for c in frame.columns],
+        *[F.count_if(F.col(f"`{c}`") < 0).alias(f"negative_{c}") for c in numeric],
+        F.count_if(F.col("price_actual") > F.col("price_regular")).alias("n_price_violations"),
+        F.count_if(F.col("discount_in_percent") > 50).alias("n_above_50"),
+        F.count_if(F.col("discount_in_percent") > 100).alias("n_above_100"),
+    )
 
 
-def missing_values(frame: DataFrame) -> DataFrame:
-    """Columns with any NULL: count and percentage of rows (3 decimals, half away from zero)."""
-    names = frame.columns
-    wide = frame.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in names])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("missing_n")) for c in names]
-    long = wide.select(F.col("__rows"), F.inline(F.array(*rows)))
+def missing_values(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Columns with any NULL: count and percentage of rows (3 decimals, half away from zero).
+
+    ``counts`` is the stored :func:`column_counts` of ``frame``, if there is one.
+    """
+    wide = column_counts(frame) if counts is None else counts
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"`null_{c}`").alias("missing_n")) for c in frame.columns]
+    long = wide.select(F.col("n_rows").alias("__rows"), F.inline(F.array(*rows)))
     pct = F.round(F.try_divide(F.col("missing_n") * F.lit(100.0), F.col("__rows")), 3)
     return long.where(F.col("missing_n") > 0).select("column_name", F.col("missing_n").cast("long"), pct.alias("missing_pct"))
 
 
-def duplicate_keys(frame: DataFrame, key=("agency", "sku", "date")) -> DataFrame:
+def key_counts(frame: DataFrame, key=("agency", "sku", "date")) -> DataFrame:
+    """How many rows (``_n``) each key has."""
+    return frame.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def duplicate_keys(frame: DataFrame) -> DataFrame:
     """Rows whose key occurs more than once (every copy), and how many such keys.
 
     NULL key parts compare equal, as in a GROUP BY.  A hot key is counted
     with map-side combine, so it never concentrates in one task.
     """
-    per_key = frame.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    return duplicates(key_counts(frame))
+
+
+def duplicates(per_key: DataFrame) -> DataFrame:
+    """:func:`duplicate_keys` from the rows per key."""
     n = F.col("_n")
     return per_key.agg(
         F.coalesce(F.sum(F.when(n > 1, n)), F.lit(0)).cast("long").alias("n_duplicate_rows"),
@@ -48,11 +67,12 @@ def bad_dates(feed: DataFrame, date: str = "date") -> DataFrame:
     return feed.agg(F.count_if(iso_date(date).isNull()).cast("long").alias("n_bad_dates"))
 
 
-def negative_values(frame: DataFrame) -> DataFrame:
-    """Numeric columns with any value below zero, and how many."""
+def negative_values(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Numeric columns with any value below zero, and how many; ``counts`` as in :func:`missing_values`."""
     names = [f.name for f in frame.schema.fields if isinstance(f.dataType, T.NumericType)]
-    wide = frame.agg(*[F.count_if(F.col(f"`{c}`") < 0).alias(c) for c in names])
-    long = _unpivot_row(wide, names, "n_negative")
+    wide = column_counts(frame) if counts is None else counts
+    rows = [F.struct(F.lit(n).alias("column_name"), F.col(f"`negative_{n}`").alias("n_negative")) for n in names]
+    long = wide.select(F.inline(F.array(*rows)))
     return long.where(F.col("n_negative") > 0).select("column_name", F.col("n_negative").cast("long"))
 
 

@@ -22,27 +22,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.session import ensure_checkpoint_dir
 
-def exact_percentiles(df: DataFrame, group: str, value: str, probs, num_partitions: int | None = None) -> DataFrame:
-    """One row per (group, q): ``group``, ``q``, ``value`` (linear interpolation, NULLs ignored)."""
-    spark = df.sparkSession
+
+def running_totals(counts: DataFrame, group: str, value: str, sums, num_partitions: int | None = None):
+    """Running sums over the sorted values of each group, without a group meeting in one task.
+
+    Returns two tables: ``counts`` with ``{c}_upto`` for each column c of
+    ``sums`` (the sum over values up to this one), and ``{c}_total`` per group.
+    ``counts`` has one row per group and value.  It is read twice, so it is
+    checkpointed in the shared folder.
+    """
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+        num_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(num_partitions, group, value).withColumn("_pid", F.spark_partition_id())
-
     local = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Read twice below (partition totals and rank placement): checkpointed to
-    # the shared checkpoint folder so the counts are computed once.
-    ranged = ranged.withColumn("_local_end", F.sum("_c").over(local)).checkpoint()
+    ensure_checkpoint_dir(counts.sparkSession)
+    ranged = ranged.withColumns({f"_{c}_local": F.sum(c).over(local) for c in sums}).checkpoint()
 
-    part = ranged.groupBy("_pid", group).agg(F.sum("_c").alias("_pt"))
+    part = ranged.groupBy("_pid", group).agg(*[F.sum(c).alias(c) for c in sums])
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part.withColumn("_offset", F.coalesce(F.sum("_pt").over(before), F.lit(0)))
+    offsets = part.select("_pid", group, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in sums])
+    running = ranged.join(F.broadcast(offsets), on=["_pid", group]).select(
+        group, value, *sums, *[(F.col(f"_{c}_before") + F.col(f"_{c}_local")).alias(f"{c}_upto") for c in sums]
+    )
+    return running, part.groupBy(group).agg(*[F.sum(c).alias(f"{c}_total") for c in sums])
 
-    totals = part.groupBy(group).agg(F.sum("_pt").alias("_n"))
-    pos = (F.col("_n") - 1).cast("double")
+
+def exact_percentiles(df: DataFrame, group: str, value: str, probs, num_partitions: int | None = None) -> DataFrame:
+    """One row per (group, q): ``group``, ``q``, ``value`` (linear interpolation, NULLs ignored)."""
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    running, totals = running_totals(counts, group, value, ["n"], num_partitions)
+    pos = (F.col("n_total") - 1).cast("double")
     targets = totals.select(
         group,
         F.array(
@@ -58,12 +70,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs, num_partitio
         ).alias("_targets"),
     )
 
-    placed = ranged.join(F.broadcast(offsets.select("_pid", group, "_offset")), on=["_pid", group]).select(
-        group,
-        value,
-        (F.col("_offset") + F.col("_local_end") - F.col("_c")).alias("_start"),
-        (F.col("_offset") + F.col("_local_end")).alias("_end"),
-    )
+    placed = running.select(group, value, (F.col("n_upto") - F.col("n")).alias("_start"), F.col("n_upto").alias("_end"))
     start, end = F.col("_start"), F.col("_end")
 
     def inside(r):

@@ -9,11 +9,14 @@ from monthcast.config import FeatureConfig
 from monthcast.functions.values import expm1_floor
 from monthcast.operators import baselines as B
 from monthcast.operators import metrics as M
+from monthcast.operators.explore import zero_streaks
 from monthcast.operators.features import transform_labels
 from monthcast.operators.reshape import forecast_long as to_long
 from monthcast.operators.reshape import last_value_forecast
+from monthcast.operators.splits import holdout_bounds
 from monthcast.operators.windows import SeriesWindow
 from monthcast.plans.tables import TARGET, panel
+from monthcast.session import work_path
 
 HORIZONS = (1, 2, 3, 4)
 
@@ -82,3 +85,31 @@ def inverse_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-value forecasts from each series' latest month in the long forecast layout."""
     return to_long(last_value_forecast(panel(spark, data_dir, TARGET), HORIZONS), HORIZONS)
+
+
+def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both naive forecasts scored in regular, intermittent and dormant series.
+
+    A series is dormant after 12 zero months in a row before the holdout, and
+    intermittent after any.  Its segment is written as a table.
+    """
+    p = panel(spark, data_dir, TARGET)
+    cutoff, _ = bounds = holdout_bounds(p)
+    history = p.where(F.col("date") <= cutoff)
+    streak = F.col("max_zero_streak")
+    segment = F.when(streak >= 12, "dormant").when(streak > 0, "intermittent").otherwise("regular")
+    volume = history.groupBy("agency", "sku").agg(F.sum("volume").alias("volume"))
+    series = zero_streaks(history).select("agency", "sku", segment.alias("segment")).join(volume, ["agency", "sku"])
+    path = work_path(spark, "segment_scorecard", data_dir, "series")
+    series.write.mode("overwrite").parquet(path)
+    series = spark.read.parquet(path)
+
+    sizes = series.groupBy("segment").agg(F.count("segment").alias("n_series"), F.sum("volume").alias("total_volume"))
+    preds = B.baseline_forecasts(p, bounds=bounds).join(series.select("agency", "sku", "segment"), ["agency", "sku"])
+    scores = preds.groupBy("segment").agg(
+        F.count("y").alias("n_scored"),
+        *[M.scorecard_aggs("y", f"pred_{m}")[-1].alias(f"{m}_wape") for m in ("last_value", "seasonal_naive")],
+    )
+    names = spark.createDataFrame([("regular",), ("intermittent",), ("dormant",)], "segment string")
+    out = names.join(sizes, "segment", "left").join(scores, "segment", "left")
+    return out.fillna(0, ["n_series", "total_volume", "n_scored"])

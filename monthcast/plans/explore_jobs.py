@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.operators import baselines as BL
 from monthcast.operators import explore as X
+from monthcast.operators import metrics as MT
 from monthcast.operators import quality as Q
+from monthcast.operators.drift import covariate_drift as covariate_drift_of
 from monthcast.plans.tables import DATES_ONLY, TARGET, feed, panel
-from monthcast.session import ensure_checkpoint_dir
+from monthcast.session import ensure_checkpoint_dir, work_path
 from monthcast.sources.feed import lenient_ingest as lenient
-
-log = logging.getLogger(__name__)
+from monthcast.sources.panel import PANEL_VALUES, sales_panel
 
 
 def _lenient(spark, data_dir) -> DataFrame:
@@ -104,7 +106,10 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of series length and 60-bin histogram of log1p volume."""
     ensure_checkpoint_dir(spark)
-    p = panel(spark, data_dir, TARGET).checkpoint()
+    return _histograms(panel(spark, data_dir, TARGET).checkpoint())
+
+
+def _histograms(p: DataFrame) -> DataFrame:
     length = X.series_length(p).select(F.lit("series_length").alias("measure"), F.col("length").cast("double").alias("value"))
     y = F.col("volume")
     logv = p.where(y.isNotNull() & (y > -1)).select(F.lit("log1p_volume").alias("measure"), F.log1p(y).alias("value"))
@@ -132,13 +137,18 @@ def price_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of discounts above 50 and 100 percent; logs up to five impossible rows."""
+    """Counts of discounts above 50 and 100 percent; up to five impossible rows are written as a table."""
     frame = _lenient(spark, data_dir)
-    for row in Q.discount_examples(frame).collect():
-        log.info("discount above 100%%: %s", row.asDict())
+    Q.discount_examples(frame).write.mode("overwrite").parquet(work_path(spark, "discount_violations", data_dir, "examples"))
     return Q.discount_violations(frame)
 
 
+def covariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far volumes, prices, discounts and temperatures of the last year moved from earlier ones."""
+    ensure_checkpoint_dir(spark)
+    return covariate_drift_of(panel(spark, data_dir).checkpoint(), PANEL_VALUES)
+
+
 def _facts(section: str, one_row: DataFrame, metrics: dict[str, str]) -> DataFrame:
     """Unpivot chosen columns of a one-row frame into (section, metric, value)."""
     entries = [
@@ -151,87 +161,80 @@ def _facts(section: str, one_row: DataFrame, metrics: dict[str, str]) -> DataFra
 def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """The whole exploratory audit of a feed, as a table of headline findings.
 
-    The keyed panel is written once under ``out_dir`` and every view reads
-    that table, so the feed's dedup shuffle runs once.  Each detailed view
-    (per-series statistics, histograms, trends, top series, quality counts,
-    baseline scores) is written next to it as Parquet; the returned frame
-    holds one row per headline number: section, metric, value.
+    The feed is read three times: for the keyed panel, the rows per key and
+    the conditional counts.  Each is stored under ``out_dir``, and every view
+    reads those tables and is written next to them.  The returned frame holds
+    one row per headline number: section, metric, value.
     """
-    from monthcast.operators import baselines as BL
-    from monthcast.operators import metrics as MT
-    from monthcast.sources.panel import sales_panel
-
     ensure_checkpoint_dir(spark)
-    sales_panel(raw, values=("volume",)).write.mode("overwrite").parquet(f"{out_dir}/panel")
-    p = spark.read.parquet(f"{out_dir}/panel")
-    frame = lenient(raw)
 
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    frame = lenient(raw)
+    p = stored("panel", sales_panel(raw, values=("volume",)))
+    keys = stored("key_counts", Q.key_counts(frame))
+    counts = stored("column_counts", Q.column_counts(frame))
+    spikes = stored("spike_stats", X.spike_stats(p))
     views = {
-        "series_profile_zero_rate": X.series_zero_rate(p),
+        "panel_overview": X.overview(keys, len(frame.columns)),
+        "target_shape": X.target_shape(p),
+        "series_zero_rate": X.series_zero_rate(p),
+        "series_length": X.short_series(p),
+        "missing_months": X.missing_months(p),
+        "date_gaps": X.date_gaps(p),
         "zero_streaks": X.zero_streaks(p),
-        "spike_stats": X.spike_stats(p),
+        "distribution_summary": X.summary_stats(_structure_measures(p).checkpoint()),
+        "histogram": _histograms(p),
         "monthly_trend": X.monthly_trend(p),
         "month_seasonality": X.month_seasonality(p),
         "season_totals": X.season_totals(p),
         "top_series": X.top_series(p),
         "top_sku_stores": X.top_sku_stores(p),
-        "missing_values": Q.missing_values(frame),
-        "negative_values": Q.negative_values(frame.drop("loaded_at")),
+        "top_spiky_series": X.top_spiky_series(spikes),
+        "missing_values": Q.missing_values(frame, counts),
+        "duplicate_keys": Q.duplicates(keys),
+        "negative_values": Q.negative_values(frame, counts),
         "discount_examples": Q.discount_examples(frame),
-        "distribution_summary": X.summary_stats(_structure_measures(p).checkpoint()),
         "baseline_scorecard": MT.scorecard(
             BL.baseline_forecasts(p), {"last_value": "pred_last_value", "seasonal_naive": "pred_seasonal_naive"}
         ),
     }
-    for name, df in views.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    read = {name: spark.read.parquet(f"{out_dir}/{name}") for name in views}
+    read = {name: stored(name, df) for name, df in views.items()}
 
     streaks = read["zero_streaks"].agg(
         F.count_if(F.col("dormant_12")).alias("d12"), F.count_if(F.col("dormant_24")).alias("d24")
     )
-    spikes = read["spike_stats"].agg(
+    spiky = spikes.agg(
         F.count_if(F.col("n_spikes") > 0).alias("series"), F.coalesce(F.sum("n_spikes"), F.lit(0)).alias("points")
     )
-    length = X.short_series(p).groupBy().pivot("threshold", [4, 8, 12]).agg(F.first("n_series"))
-    gaps = X.missing_months(p).agg(
+    length = read["series_length"].groupBy().pivot("threshold", [4, 8, 12]).agg(F.first("n_series"))
+    gaps = read["missing_months"].agg(
         F.count_if(F.col("n_missing_months") > 0).alias("n"),
         F.try_divide(F.count_if(F.col("n_missing_months") > 0), F.count(F.lit(1))).cast("double").alias("share"),
     )
     scores = read["baseline_scorecard"].groupBy().pivot("method", ["last_value", "seasonal_naive"]).agg(F.first("wape"))
-    # The one-row quality counts share a single pass over the feed.
-    disc = F.col("discount_in_percent")
-    counts = frame.agg(
-        F.count_if(F.col("date").isNull()).alias("n_bad_dates"),
-        F.count_if(F.col("price_actual") > F.col("price_regular")).alias("n_price_violations"),
-        F.count_if(disc > 50).alias("n_above_50"),
-        F.count_if(disc > 100).alias("n_above_100"),
-    )
     parts = [
-        _facts("overview", X.panel_overview(frame), {
+        _facts("overview", read["panel_overview"], {
             "rows": "n_rows", "stores": "n_stores", "products": "n_products", "series": "n_series",
             "dates": "n_dates", "month_start_share": "month_start_share",
         }),
         _facts("series_structure", length, {"shorter_than_4": "4", "shorter_than_8": "8", "shorter_than_12": "12"}),
         _facts("series_structure", gaps, {"series_with_missing_months": "n", "share_with_missing_months": "share"}),
-        _facts("target", X.target_shape(p), {"skewness": "skewness", "zero_rate": "zero_rate"}),
+        _facts("target", read["target_shape"], {"skewness": "skewness", "zero_rate": "zero_rate"}),
         _facts("target", streaks, {"dormant_series_12": "d12", "dormant_series_24": "d24"}),
-        _facts("target", spikes, {"series_with_spikes": "series", "spike_points": "points"}),
-        _facts("quality", Q.duplicate_keys(frame), {"duplicate_rows": "n_duplicate_rows", "duplicate_keys": "n_duplicate_keys"}),
+        _facts("target", spiky, {"series_with_spikes": "series", "spike_points": "points"}),
+        _facts("quality", read["duplicate_keys"], {"duplicate_rows": "n_duplicate_rows", "duplicate_keys": "n_duplicate_keys"}),
         _facts("quality", counts, {
-            "bad_dates": "n_bad_dates", "price_violations": "n_price_violations",
+            "bad_dates": "null_date", "price_violations": "n_price_violations",
             "discount_above_50": "n_above_50", "discount_above_100": "n_above_100",
         }),
         _facts("baselines", scores, {"wape_last_value": "last_value", "wape_seasonal_naive": "seasonal_naive"}),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def panel_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview, series structure, target shape, seasonality, top series, quality and baselines."""
-    from monthcast.session import work_path
-
     return audit_report(spark, feed(spark, data_dir), work_path(spark, "panel_audit_report", data_dir))

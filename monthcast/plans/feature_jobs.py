@@ -6,17 +6,20 @@ each costs one shuffle by series (plus the panel's own dedup shuffle).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.config import FeatureConfig
+from monthcast.operators import assortment
 from monthcast.operators import features as FE
 from monthcast.operators import splits as S
 from monthcast.operators.profile import profile_columns_in_window
 from monthcast.operators.profile import series_profile as fit_profile
 from monthcast.operators.reshape import last_observation as latest_rows
 from monthcast.operators.windows import SeriesWindow, clamped_discount
-from monthcast.plans.tables import DATES_ONLY, TARGET, panel
+from monthcast.plans.tables import DATES_ONLY, TARGET, panel, table_path
 from monthcast.session import work_path
 
 IDS = ("agency", "sku", "date")
@@ -154,7 +157,9 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     cfg = FeatureConfig()
     feats = FE.build_features(p, cfg, profile_rows=F.lit(True))
-    kept = FE.complete_rows(feats, FE.feature_names(feats, cfg) + cfg.label_cols).select(*IDS)
+    path = work_path(spark, "drop_incomplete", data_dir, uuid.uuid4().hex)
+    FE.complete_rows(feats, FE.feature_names(feats, cfg) + cfg.label_cols).select(*IDS).write.parquet(path)
+    kept = spark.read.parquet(path)
     if kept.isEmpty():
         raise ValueError("no complete feature row: every row misses a feature or a label")
     return kept
@@ -183,3 +188,9 @@ def profile_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "profile_parquet", data_dir, "series_profile")
     save_profile(_train_profile(panel(spark, data_dir, TARGET)), path)
     return load_profile(spark, path)
+
+
+def assortment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each row's store sold the month before: total, products, category and product share."""
+    catalog = spark.read.parquet(table_path(data_dir, "sku_catalog"))
+    return assortment.assortment_features(panel(spark, data_dir, TARGET), catalog)

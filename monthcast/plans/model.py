@@ -61,7 +61,7 @@ def fit_models(train: DataFrame, raw_names, safe_names, cfg: FeatureConfig, tcfg
         est = GBTRegressor(featuresCol=FEATURES_VEC, labelCol=f"z_h{h}", predictionCol=f"_z_pred_h{h}", **tcfg.gbt_params())
         return h, est.fit(data)
 
-    with ThreadPoolExecutor(max_workers=len(cfg.horizons)) as pool:
+    with ThreadPoolExecutor(max_workers=tcfg.parallel_fits) as pool:
         return dict(pool.map(fit, cfg.horizons))
 
 

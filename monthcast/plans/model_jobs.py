@@ -2,22 +2,26 @@
 
 ``train_forecaster`` always trains and writes a bundle for its input folder.
 The jobs that report on a trained model (fit_model, predict, evaluate_model,
-model_bundle, batch_forecast) reuse that bundle while the input is unchanged
-(same files, sizes and modification times) and train it first otherwise.
+model_bundle, batch_forecast) reuse that bundle while the input files and the
+settings are unchanged, and train it first otherwise.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from monthcast.config import FeatureConfig, TrainConfig
 from monthcast.operators import baselines as B
 from monthcast.operators import features as FE
 from monthcast.operators import metrics as M
+from monthcast.operators.quantiles import running_totals
 from monthcast.operators.reshape import forecast_long
 from monthcast.operators.splits import holdout_bounds
 from monthcast.operators.windows import SeriesWindow
@@ -25,8 +29,10 @@ from monthcast.operators.profile import series_profile
 from monthcast.plans import model as ML
 from monthcast.plans.tables import panel, table_path
 from monthcast.session import ensure_checkpoint_dir, work_path
-from monthcast.sources.bundle import Bundle, config_json
-from monthcast.sources.csv import write_csv
+from monthcast.sources.bundle import Bundle, config_json, new_bundle_path
+from monthcast.sources.csv import read_csv, read_sales_csv, write_csv
+from monthcast.sources.feed import FEED_SCHEMA
+from monthcast.sources.panel import PANEL_VALUES, sales_panel
 
 log = logging.getLogger(__name__)
 
@@ -70,21 +76,20 @@ class TrainResult:
     n_test: int
 
 
-# Bumped whenever the bundle layout changes, so an older bundle is retrained.
-BUNDLE_LAYOUT = "bundle-v3"
+# Changed whenever the bundle layout or the feature build is, so that older bundles are not reused.
+BUNDLE_LAYOUT = "bundle-v4"
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Files, sizes and modification times under ``path`` (and the bundle layout): changes when either does."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join([BUNDLE_LAYOUT] + sorted(parts))
+def fingerprint(spark: SparkSession, path: str, *settings) -> str:
+    """A short hash of the Parquet files under ``path`` (names, sizes, times) and of the settings.
+
+    Spark gathers the files itself, so a feed of very many files costs the driver nothing.
+    """
+    file = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(path).select(*file).distinct()
+    held = files.agg(F.count("file_path"), F.sum("file_size"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    parts = [BUNDLE_LAYOUT, *map(str, held), *map(config_json, settings)]
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 
 def train(
@@ -93,7 +98,6 @@ def train(
     root: str,
     cfg: FeatureConfig = FeatureConfig(),
     tcfg: TrainConfig = TrainConfig(),
-    source_fingerprint: str = "",
 ) -> TrainResult:
     """Split, fit one model per horizon, evaluate, and write the bundle under ``root``.
 
@@ -186,7 +190,6 @@ def train(
             "base_year": base,
             "feature_config": cfg.to_json(),
             "train_config": config_json(tcfg),
-            "fingerprint": source_fingerprint,
         }
     )
     clock.lap("evaluated and saved")
@@ -194,22 +197,25 @@ def train(
     return TrainResult(bundle, bundle.load_metrics(), scope, n_train, n_test)
 
 
-def _bundle_root(spark, data_dir) -> str:
-    return work_path(spark, "bundle", data_dir)
+def _bundle_folder(spark, data_dir, cfg: FeatureConfig, tcfg: TrainConfig, kind: str = "bundle") -> str:
+    """Where bundles for this feed, as it is now, and these settings lie."""
+    return work_path(spark, kind, data_dir, fingerprint(spark, table_path(data_dir, "monthly_volume"), cfg, tcfg))
 
 
-def _reusable(bundle: Bundle, fp: str) -> bool:
-    return bundle.exists() and bundle.load_metadata().get("fingerprint") == fp
+def ensure_bundle(
+    spark: SparkSession, data_dir: str, tcfg: TrainConfig = TrainConfig(), cfg: FeatureConfig = FeatureConfig()
+) -> Bundle:
+    """The bundle trained on this folder's feed with these settings, training it first if there is none."""
+    folder = _bundle_folder(spark, data_dir, cfg, tcfg)
+    return Bundle.latest(spark, folder) or train(spark, panel(spark, data_dir), new_bundle_path(folder), cfg, tcfg).bundle
 
 
-def ensure_bundle(spark: SparkSession, data_dir: str, tcfg: TrainConfig = TrainConfig()) -> Bundle:
-    """The bundle trained on this folder's feed, training it first when missing or stale."""
-    root = _bundle_root(spark, data_dir)
-    bundle = Bundle(spark, root)
-    fp = fingerprint(spark, table_path(data_dir, "monthly_volume"))
-    if _reusable(bundle, fp):
-        return bundle
-    return train(spark, panel(spark, data_dir), root, FeatureConfig(), tcfg, fp).bundle
+def holdout_forecast(spark: SparkSession, data_dir: str, p: DataFrame, cutoff) -> DataFrame:
+    """Forecasts of the panel's final four months by a model that saw nothing after ``cutoff``."""
+    history = p.where(F.col("date") <= cutoff)
+    folder = _bundle_folder(spark, data_dir, FeatureConfig(), TrainConfig(), "holdout_bundle")
+    bundle = Bundle.latest(spark, folder) or train(spark, history, new_bundle_path(folder)).bundle
+    return forecast(spark, history, bundle)
 
 
 def origin_rows(spark: SparkSession, sales: DataFrame, bundle: Bundle) -> DataFrame:
@@ -240,13 +246,15 @@ def forecast(spark: SparkSession, sales: DataFrame, bundle: Bundle, origins: Dat
     """Forecast every series with a complete origin row from the bundle, in long form.
 
     Features are rebuilt with the saved config, profile and base year over
-    each series' full history; the origin is its latest date.  Fails when no
-    series has a complete origin row.
+    each series' full history; the origin is its latest date.  The origin rows
+    are written beside the bundle unless given.  Fails when none is complete.
     """
     meta = bundle.load_metadata()
     cfg = bundle.feature_config()
     if origins is None:
-        origins = origin_rows(spark, sales, bundle)
+        path = f"{bundle.root}/origins/{uuid.uuid4().hex}"
+        origin_rows(spark, sales, bundle).write.parquet(path)
+        origins = spark.read.parquet(path)
     complete = FE.complete_rows(origins, list(meta["raw_feature_names"]))
     if complete.isEmpty():
         raise ValueError("no series has a complete origin row to forecast from")
@@ -260,8 +268,9 @@ def forecast(spark: SparkSession, sales: DataFrame, bundle: Bundle, origins: Dat
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the per-horizon models on the folder's feed; returns the metrics table."""
-    fp = fingerprint(spark, table_path(data_dir, "monthly_volume"))
-    return train(spark, panel(spark, data_dir), _bundle_root(spark, data_dir), FeatureConfig(), TrainConfig(), fp).metrics
+    cfg, tcfg = FeatureConfig(), TrainConfig()
+    root = new_bundle_path(_bundle_folder(spark, data_dir, cfg, tcfg))
+    return train(spark, panel(spark, data_dir), root, cfg, tcfg).metrics
 
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,18 +338,84 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model against last-value and seasonal-naive forecasts on the final four months."""
-    cfg = FeatureConfig()
     p = panel(spark, data_dir)
-    cutoff, _ = holdout_bounds(p)
-    history = p.where(F.col("date") <= cutoff)
-    root = work_path(spark, "model_vs_baseline", data_dir)
-    fp = "holdout-4|" + fingerprint(spark, table_path(data_dir, "monthly_volume"))
-    bundle = Bundle(spark, root)
-    if not _reusable(bundle, fp):
-        bundle = train(spark, history, root, cfg, TrainConfig(), fp).bundle
-    fc = forecast(spark, history, bundle).select("agency", "sku", F.col("horizon").alias("h"), F.col("y_pred").alias("pred_model"))
-    preds = B.baseline_forecasts(p).join(fc, on=["agency", "sku", "h"], how="left")
+    cutoff, _ = bounds = holdout_bounds(p)
+    fc = holdout_forecast(spark, data_dir, p, cutoff)
+    # By month, as a series' latest month may lie before the cutoff.
+    fc = fc.select("agency", "sku", F.col("forecast_date").alias("date"), F.col("y_pred").alias("pred_model"))
+    preds = B.baseline_forecasts(p, bounds=bounds).join(fc, on=["agency", "sku", "date"], how="left")
     return M.scorecard(
         preds,
         {"model": "pred_model", "last_value": "pred_last_value", "seasonal_naive": "pred_seasonal_naive"},
     )
+
+
+def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts made four months before the latest month, beside the volumes that came since.
+
+    Mean errors per forecast month and horizon are written as a table.
+    """
+    p = panel(spark, data_dir)
+    cutoff, _ = holdout_bounds(p)
+    y = F.col("volume")
+    actuals = p.where(F.col("date") > cutoff).select("agency", "sku", F.col("date").alias("forecast_date"), F.when(y >= 0, y).alias("y_actual"))
+    joined = holdout_forecast(spark, data_dir, p, cutoff).join(actuals, ["agency", "sku", "forecast_date"], "left")
+    path = work_path(spark, "forecast_vs_actuals", data_dir, uuid.uuid4().hex)
+    joined.select(
+        "agency", "sku", F.expr("cast(add_months(forecast_date, -horizon) as date)").alias("origin_date"), "horizon",
+        "forecast_date", "y_pred", "y_actual", F.abs(F.col("y_actual") - F.col("y_pred")).alias("abs_error"),
+    ).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    errors = [M.mae_agg("y_actual", "y_pred").alias("mae"), M.wape_agg("y_actual", "y_pred").alias("wape")]
+    rows.groupBy("forecast_date", "horizon").agg(*errors).write.parquet(f"{path}/errors")
+    return rows
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each horizon's trees rely on each feature: the share of error their splits on it remove."""
+    bundle = ensure_bundle(spark, data_dir)
+    meta = bundle.load_metadata()
+    rows = []
+    for h, model in bundle.load_models(meta["horizons"]).items():
+        shares = zip(meta["raw_feature_names"], model.featureImportances.toArray().tolist())
+        ranked = sorted(shares, key=lambda s: (-s[1], s[0]))
+        rows += [(h, name, share, rank) for rank, (name, share) in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "horizon int, feature string, importance double, rank int")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast with the range that held 80 percent of the test months, on the log scale."""
+    bundle = ensure_bundle(spark, data_dir)
+    meta = bundle.load_metadata()
+    cfg = bundle.feature_config()
+    if meta["n_test_samples"] == 0:
+        raise ValueError("no complete test row to take the ranges from")
+    models = bundle.load_models(cfg.horizons)
+    scored = ML.predict(read_rows(spark, bundle.root, "test"), models, meta["raw_feature_names"], meta["feature_names"], cfg)
+    error = F.abs(F.log1p("y") - F.log1p("y_pred")).alias("error")
+    counts = ML.long_errors(scored, cfg).select("h", error).groupBy("h", "error").agg(F.count("h").alias("n"))
+    running, totals = running_totals(counts, "h", "error", ["n"])
+    enough = running.join(F.broadcast(totals), "h").where(F.col("n_upto") * 10 >= F.col("n_total") * 8)
+    reach = {r.h: r.reach for r in enough.groupBy("h").agg(F.min("error").alias("reach")).collect()}
+    r = F.element_at(F.create_map(*[F.lit(x) for pair in reach.items() for x in pair]), F.col("horizon"))
+    p = F.col("y_pred")
+    lower = F.greatest(F.lit(0.0), F.least(p, F.expm1(F.log1p(p) - r)))
+    return batch_forecast(spark, data_dir).withColumns({"y_lower": lower, "y_upper": F.greatest(p, F.expm1(F.log1p(p) + r))})
+
+
+def forecast_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Train on a user's headed CSV and forecast each of its series; every extra column is a feature.
+
+    The bundle, with its metrics per horizon, and the forecasts as headed CSV
+    are written in the shared folder.
+    """
+    root = new_bundle_path(work_path(spark, "forecast_from_csv", path))
+    sales = read_sales_csv(spark, path)
+    extras = [f for f in sales.schema.fields if f.name not in FEED_SCHEMA.names]
+    if wrong := [f.name for f in extras if isinstance(f.dataType, StringType)]:
+        raise ValueError(f"columns that are neither numeric nor boolean: {', '.join(wrong)}")
+    sales = sales.withColumns({f.name: F.col(f.name).cast("double") for f in extras})
+    p = sales_panel(sales, values=(*PANEL_VALUES, *[f.name for f in extras]))
+    out = forecast(spark, p, train(spark, p, root).bundle)
+    write_csv(out, f"{root}/forecast_csv")
+    return read_csv(spark, f"{root}/forecast_csv", out.schema)

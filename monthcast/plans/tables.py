@@ -20,6 +20,10 @@ def agency_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "agency_master"))
 
 
+def sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "sales_export"))
+
+
 def panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> DataFrame:
     """The deduplicated monthly panel of the folder's feed, carrying ``values``."""
     return sales_panel(feed(spark, data_dir), values=values)

@@ -6,7 +6,7 @@ Layout under the bundle folder::
     profile/            the training-window series profile (Parquet)
     metadata/           one JSON row: scope, horizons, columns, counts,
                         feature names, base year, full feature config,
-                        tree settings and an input fingerprint
+                        and tree settings
     metrics/            metrics table as JSON
     metrics_csv/        the same as a headed CSV folder
 """
@@ -14,6 +14,8 @@ Layout under the bundle folder::
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ METADATA_SCHEMA = (
     "scope string, horizons array<int>, target_transform string, date_col string, target_col string, "
     "id_cols array<string>, n_series bigint, n_train_samples bigint, n_test_samples bigint, "
     "feature_names array<string>, raw_feature_names array<string>, categorical_features array<string>, "
-    "base_year int, feature_config string, train_config string, fingerprint string"
+    "base_year int, feature_config string, train_config string"
 )
 
 
@@ -71,10 +73,22 @@ class Bundle:
     def feature_config(self) -> FeatureConfig:
         return FeatureConfig.from_json(self.load_metadata()["feature_config"])
 
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/metadata/_SUCCESS")
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str) -> Bundle | None:
+        """The newest complete bundle in ``folder``.
+
+        Every training writes a bundle of its own there, its metadata last, so
+        one that stopped half-way is never taken for complete.
+        """
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/metadata/_SUCCESS")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getParent().getParent().getName() for f in fs.globStatus(pattern) or []]
+        return cls(spark, f"{folder}/{max(names)}") if names else None
+
+
+def new_bundle_path(folder: str) -> str:
+    """A path for one more bundle in ``folder``; later paths sort last."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def config_json(obj) -> str:

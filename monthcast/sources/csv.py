@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.sources.feed import FEED_SCHEMA
+from monthcast.sources.feed import FEED_SCHEMA, require_columns
 
 # Microseconds survive the round trip only with an explicit pattern.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -51,33 +51,53 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def _as_text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+def _typed(name: str, kind: T.DataType):
+    """The text column ``name`` as ``kind``; missing-value tokens are NULL in all but text."""
+    c = F.col(f"`{name}`")
+    if isinstance(kind, T.StringType):
+        return F.when(c != "", c).alias(name)
+    t = F.trim(c)
+    t = F.when(~t.isin(*NUMERIC_NULL_TOKENS), t)
+    if isinstance(kind, T.TimestampType):
+        return F.to_timestamp(t, TIMESTAMP_FORMAT).alias(name)
+    return t.cast(kind).alias(name)
+
+
+def _kinds(raw: DataFrame, names: list[str]) -> list[T.StructField]:
+    """Double, boolean or text for each column: the first that all its values can be."""
+    if not names:
+        return []
+    kinds = {"double": T.DoubleType(), "boolean": T.BooleanType()}
+    text = raw.select(*[_typed(n, T.StringType()) for n in names])
+    present = {n: F.when(~F.trim(F.col(f"`{n}`")).isin(*NUMERIC_NULL_TOKENS), F.trim(F.col(f"`{n}`"))) for n in names}
+    fits = [F.count_if(present[n].isNotNull() & present[n].try_cast(k).isNull()) == 0 for n in names for k in kinds]
+    found = iter(text.agg(*[f.alias(f"_{i}") for i, f in enumerate(fits)]).first())
+    fields = []
+    for n in names:
+        ok = [kind for kind in kinds.values() if next(found)]
+        fields.append(T.StructField(n, ok[0] if ok else T.StringType()))
+    return fields
 
 
 def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
-    """Read a sales export whose first header may be blank (a written index) into ``schema``.
+    """Read a headed sales export, its columns in any order, into ``schema``.
 
-    Columns are matched by position, so a blank or tool-generated first
-    header name still lands in the schema's first column.
+    Columns are matched by header name; a blank first header is the row
+    index.  A missing required column is an error, any other missing column is
+    NULL.  Columns that ``schema`` lacks follow it, as numbers, booleans or text.
     """
     raw = (
-        spark.read.schema(_as_text_schema(schema))
-        .option("header", True)
+        spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(F.when(c != "", c).alias(f.name))
-        elif isinstance(f.dataType, T.TimestampType):
-            cols.append(F.to_timestamp(F.when(F.trim(c) != "", F.trim(c)), TIMESTAMP_FORMAT).alias(f.name))
-        elif isinstance(f.dataType, T.DateType):
-            cols.append(F.to_date(F.when(F.trim(c) != "", F.trim(c)), "yyyy-MM-dd").alias(f.name))
-        else:
-            t = F.trim(c)
-            cols.append(F.when(~t.isin(*NUMERIC_NULL_TOKENS), t).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    if raw.columns[0] == "_c0":
+        raw = raw.withColumnRenamed("_c0", "row_idx")
+    require_columns(raw)
+    known = [
+        _typed(f.name, f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    extras = _kinds(raw, [c for c in raw.columns if c not in schema.names])
+    return raw.select(*known, *[_typed(f.name, f.dataType) for f in extras])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.functions.dates import iso_date
+from monthcast.functions.dates import is_month_start, iso_date
 from monthcast.functions.values import nan_to_null
 
 FEED_SCHEMA = T.StructType(
@@ -46,6 +46,13 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
+def with_feed_schema(df: DataFrame) -> DataFrame:
+    """The feed's columns in the types of ``FEED_SCHEMA``; a column the file lacks is an error."""
+    require_columns(df)
+    require_columns(df, FEED_SCHEMA.names)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+
+
 def fail_unless(df: DataFrame, bad: Column, message: str) -> DataFrame:
     """``df``, but the task that meets a row where ``bad`` holds fails with ``message``.
 
@@ -96,7 +103,7 @@ def lenient_ingest(feed: DataFrame) -> DataFrame:
 
 def panel_ingest_frame(feed: DataFrame) -> DataFrame:
     """Typed copy of every feed row: lenient dates, NaN as NULL, ids checked, month and year."""
-    require_columns(feed)
+    feed = with_feed_schema(feed)
     out = require_ids(feed).select(
         "row_idx",
         "agency",
@@ -121,6 +128,25 @@ def write_panel_ingest(feed: DataFrame, path: str) -> dict:
     return dict(obs.get)
 
 
+def with_reasons(feed: DataFrame) -> DataFrame:
+    """Each record once, NaN as NULL, with the names of the rules it breaks (``reasons``, sorted).
+
+    Copies of a record share its ``row_idx``.  Missing numbers break no rule.
+    """
+    once = with_feed_schema(feed).dropDuplicates(["row_idx"])
+    once = once.withColumns({c: nan_to_null(c) for c in MEASURE_COLUMNS})
+    d = iso_date("date")
+    discount = F.col("discount_in_percent")
+    rules = {
+        "bad_date": d.isNull() | ~is_month_start(d),
+        "discount_out_of_range": (discount < 0) | (discount > 100),
+        "negative_price": (F.col("price_regular") < 0) | (F.col("price_actual") < 0),
+        "negative_volume": F.col("volume") < 0,
+    }
+    broken = [F.when(rule, F.lit(name)) for name, rule in rules.items()]
+    return once.withColumn("reasons", F.array_compact(F.array(*broken)))
+
+
 def prepare_panel(feed: DataFrame) -> DataFrame:
     """All columns, strict dates (the task fails on unparseable text), NaN as NULL.
 
@@ -129,10 +155,9 @@ def prepare_panel(feed: DataFrame) -> DataFrame:
     """
     require_columns(feed)
     checked = require_parseable_dates(feed)
+    doubles = {f.name for f in feed.schema.fields if isinstance(f.dataType, T.DoubleType)}
     cols = [
-        iso_date("date").alias("date")
-        if c == "date"
-        else (nan_to_null(c).alias(c) if c in MEASURE_COLUMNS else F.col(c))
+        iso_date("date").alias("date") if c == "date" else (nan_to_null(c).alias(c) if c in doubles else F.col(c))
         for c in feed.columns
     ]
     return checked.select(*cols)
@@ -161,3 +186,33 @@ PANEL_INGEST_SQL = f"""
 , typed AS (SELECT row_idx, agency, sku, {_TYPED_DATE_SQL} AS date, {_DOUBLES_SQL}, loaded_at FROM monthly_volume)
 SELECT *, CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year FROM typed
 """
+
+# The strictly typed sales export, whose dates all parse.
+_EXPORT_DOUBLES = ("price_regular", "price_actual", "discount_in_percent", "avg_max_temp", "market_volume",
+                   "soft_drink_volume", "avg_population", "avg_household_income")
+
+
+def _export_sql(volume: str) -> str:
+    doubles = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _EXPORT_DOUBLES)
+    return (
+        f"SELECT row_idx, agency, sku, CAST(trim(date) AS DATE) AS date, {volume} AS volume, {doubles}, "
+        "public_holidays, sports_event FROM sales_export"
+    )
+
+
+PREPARE_PANEL_SQL = _export_sql("CASE WHEN isnan(volume) THEN NULL ELSE volume END")
+CLEAN_SALES_SQL = _export_sql("CASE WHEN volume IS NULL OR isnan(volume) THEN 0.0 ELSE volume END")
+
+QUARANTINE_SQL = f"""
+, once AS (SELECT DISTINCT row_idx, agency, sku, date, {_DOUBLES_SQL}, loaded_at FROM monthly_volume)
+, typed AS (SELECT *, {_TYPED_DATE_SQL} AS d FROM once)
+, checked AS (
+  SELECT *, list_filter([
+    CASE WHEN d IS NULL OR day(d) <> 1 THEN 'bad_date' END,
+    CASE WHEN discount_in_percent < 0 OR discount_in_percent > 100 THEN 'discount_out_of_range' END,
+    CASE WHEN price_regular < 0 OR price_actual < 0 THEN 'negative_price' END,
+    CASE WHEN volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS reasons
+  FROM typed
+)
+SELECT * EXCLUDE (d) FROM checked WHERE len(reasons) > 0
+"""

@@ -74,23 +74,38 @@ def assemble_panel(panel: DataFrame, agency_master: DataFrame) -> DataFrame:
     """Attach each store's catchment covariates to its panel rows.
 
     ``agency_master`` is unique on ``agency``, so a left join never repeats a
-    panel row; stores missing from the master get NULLs.  The master grows
-    with the feed, so it is broadcast only after a row-count check; a larger
-    master is joined by a salted shuffle, which also spreads a store holding
-    a large share of the rows over many tasks.
+    panel row; stores missing from the master get NULLs.  Adaptive execution
+    chooses the join and splits a store that holds a large share of the rows.
     """
-    from monthcast.operators.joins import join_dimension
-
     stores = agency_master.select(
         "agency",
         nan_to_null("avg_population").alias("avg_population"),
         nan_to_null("avg_household_income").alias("avg_household_income"),
     )
-    return join_dimension(panel, stores, ["agency"], how="left").select(
+    return panel.join(stores, on="agency", how="left").select(
         "agency", "sku", "date", *PANEL_VALUES, "avg_population", "avg_household_income"
     )
 
 
+def with_store_features(panel: DataFrame, agency_master: DataFrame) -> DataFrame:
+    """``panel`` with three store features: avg_population, avg_household_income, store_age_months.
+
+    The age counts calendar months since the store opened and is negative
+    before.  Unknown stores get NULLs; no row is dropped or repeated.  The
+    feature build takes the new columns as they are, so training and
+    forecasting on this panel use them.
+    """
+    stores = agency_master.select(
+        "agency",
+        nan_to_null("avg_population").alias("avg_population"),
+        nan_to_null("avg_household_income").alias("avg_household_income"),
+        F.col("opened_on").alias("_opened"),
+    )
+    months = 12 * (F.year("date") - F.year("_opened")) + F.month("date") - F.month("_opened")
+    joined = panel.join(stores, on="agency", how="left").withColumn("store_age_months", months.cast("int"))
+    return joined.select(*panel.columns, "avg_population", "avg_household_income", "store_age_months")
+
+
 # The same panel in DuckDB SQL over a view named monthly_volume: used as an
 # independent statement of the dedup rule in tests.  Query SQL elsewhere in
 # the library continues this WITH list.
@@ -121,3 +136,11 @@ SELECT p.agency, p.sku, p.d AS date, p.y AS volume, p.price_regular, p.price_act
        CASE WHEN isnan(a.avg_household_income) THEN NULL ELSE a.avg_household_income END AS avg_household_income
 FROM panel p LEFT JOIN agency_master a ON a.agency = p.agency
 """
+
+STORE_FEATURES_SQL = """
+SELECT p.agency, p.sku, p.d AS date,
+       CASE WHEN isnan(a.avg_population) THEN NULL ELSE a.avg_population END AS avg_population,
+       CASE WHEN isnan(a.avg_household_income) THEN NULL ELSE a.avg_household_income END AS avg_household_income,
+       CAST(datediff('month', a.opened_on, p.d) AS INTEGER) AS store_age_months
+FROM panel p LEFT JOIN agency_master a ON a.agency = p.agency
+"""

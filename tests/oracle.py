@@ -12,7 +12,7 @@ from monthcast.sources.panel import PANEL_SQL
 def duck(data_dir: str, sql: str, with_panel: bool = True) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("monthly_volume", "agency_master", "sku_catalog"):
+    for name in ("monthly_volume", "agency_master", "sku_catalog", "sales_export"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
@@ -21,7 +21,7 @@ def duck(data_dir: str, sql: str, with_panel: bool = True) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -1,5 +1,6 @@
 import pytest
 
+from monthcast.operators import drift as D
 from monthcast.operators import explore as X
 from monthcast.operators import quality as Q
 from monthcast.plans import explore_jobs as J
@@ -28,6 +29,7 @@ CASES = {
     "duplicate_keys": (Q.DUPLICATE_KEYS_SQL, None),
     "bad_dates": (Q.BAD_DATES_SQL, None),
     "price_violations": (Q.PRICE_VIOLATIONS_SQL, None),
+    "covariate_drift": (D.COVARIATE_DRIFT_SQL, ("column_name",)),
     "discount_violations": (Q.DISCOUNT_VIOLATIONS_SQL, None),
 }
 

@@ -149,16 +149,3 @@ def test_exact_percentiles_with_a_hot_value(spark):
     got = {r.q: r.value for r in exact_percentiles(df, "measure", "value", (0.01, 0.25, 0.5, 0.9, 0.99), 5).collect()}
     for q, v in got.items():
         assert math.isclose(v, float(np.percentile(vals, q * 100)), rel_tol=1e-12), q
-
-
-def test_dimension_join_salted_path_matches_broadcast(spark):
-    from monthcast.operators.joins import join_dimension
-
-    # One hot key holds most fact rows; two keys are missing from the dimension.
-    fact = spark.createDataFrame([("hot", i) for i in range(300)] + [("a", 1), ("b", 2), ("zz", 3)], "k string, v int")
-    dim = spark.createDataFrame([("hot", 1.0), ("a", 2.0), ("b", None)], "k string, w double")
-    small = join_dimension(fact, dim, ["k"], "left")
-    salted = join_dimension(fact, dim, ["k"], "left", max_broadcast_rows=0, salts=8)
-    rows = lambda df: sorted(df.select("k", "v", "w").collect(), key=lambda r: (r.k, r.v))
-    assert rows(small) == rows(salted)
-    assert salted.count() == fact.count()

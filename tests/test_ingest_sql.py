@@ -1,10 +1,16 @@
 import pytest
+from pyspark.sql import functions as F
 
+from monthcast.operators import assortment as A
 from monthcast.operators import explore as X
 from monthcast.operators import features as FE
+from monthcast.operators import metrics as M
 from monthcast.operators import reshape as R
 from monthcast.operators import splits as S
+from monthcast.operators.baselines import HOLDOUT_SQL
 from monthcast.plans import baseline_jobs, feature_jobs, ingest_jobs
+from monthcast.plans.tables import feed
+from monthcast.session import work_path
 from monthcast.sources import feed as FD
 from monthcast.sources import panel as P
 from monthcast.sources import table as T
@@ -18,6 +24,11 @@ CASES = {
     "panel_ingest": (ingest_jobs.panel_ingest, FD.PANEL_INGEST_SQL, None),
     "upsert_panel": (ingest_jobs.upsert_panel, T.UPSERT_PANEL_SQL, KEY),
     "assemble_panel": (ingest_jobs.assemble_panel, P.ASSEMBLE_PANEL_SQL, KEY),
+    "prepare_panel": (ingest_jobs.prepare_panel, FD.PREPARE_PANEL_SQL, None),
+    "clean_sales": (ingest_jobs.clean_sales, FD.CLEAN_SALES_SQL, None),
+    "store_covariate_features": (ingest_jobs.store_covariate_features, P.STORE_FEATURES_SQL, KEY),
+    "assortment_features": (feature_jobs.assortment_features, A.ASSORTMENT_FEATURES_SQL, KEY),
+    "segment_scorecard": (baseline_jobs.segment_scorecard, HOLDOUT_SQL + M.SEGMENT_SCORECARD_SQL, ("segment",)),
     "temporal_split": (feature_jobs.temporal_split, S.TEMPORAL_SPLIT_SQL, ("date",)),
     "cutoff_split": (feature_jobs.cutoff_split, S.CUTOFF_SPLIT_SQL, KEY),
     "last_observation": (feature_jobs.last_observation, R.LAST_OBSERVATION_SQL, ("agency", "sku")),
@@ -35,4 +46,27 @@ CASES = {
 def test_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     job, sql, key = CASES[name]
-    assert_same(job(spark, data_dir), duck(data_dir, sql), key, rel=1e-9 if name != "inverse_transform" else 1e-9)
+    assert_same(job(spark, data_dir), duck(data_dir, sql), key, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_splits_the_feed(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = ingest_jobs.quarantine_feed(spark, data_dir)
+    want = duck(data_dir, FD.QUARANTINE_SQL)
+    want["reasons"] = want["reasons"].map(",".join)
+    assert_same(got.withColumn("reasons", F.concat_ws(",", "reasons")), want, ("row_idx",))
+    root = work_path(spark, "quarantine_feed", data_dir)
+    n_records = feed(spark, data_dir).select("row_idx").distinct().count()
+    assert spark.read.parquet(f"{root}/records/accepted=true").count() + len(want) == n_records
+    reasons = {r.reason: r.n_records for r in spark.read.parquet(f"{root}/reasons").collect()}
+    assert reasons == want["reasons"].str.split(",").explode().value_counts().to_dict()
+
+
+def test_typed_feed_has_fixed_types_and_names_missing_columns(spark, sf0001):
+    raw = feed(spark, sf0001)
+    narrow = raw.withColumn("row_idx", F.col("row_idx").cast("int")).withColumn("volume", F.col("volume").cast("float"))
+    assert FD.panel_ingest_frame(narrow).schema["row_idx"].dataType.simpleString() == "bigint"
+    assert FD.panel_ingest_frame(narrow).schema["volume"].dataType.simpleString() == "double"
+    with pytest.raises(ValueError, match="avg_max_temp, loaded_at"):
+        FD.panel_ingest_frame(raw.drop("avg_max_temp", "loaded_at"))

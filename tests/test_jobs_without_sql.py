@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from monthcast.plans import explore_jobs, feature_jobs, model_jobs
 from monthcast.plans.tables import panel
+from monthcast.session import work_path
 
 # The model's features in frame order, as the feature build defines them.
 FEATURE_ORDER = [
@@ -32,6 +33,28 @@ def test_safe_names_replace_reserved_characters():
     assert safe_feature_name("a[b]{c}:d,e f") == "a_b__c__d_e_f"
 
 
+AUDIT_VIEWS = (
+    "panel_overview distribution_summary target_shape series_zero_rate spike_stats histogram monthly_trend "
+    "month_seasonality season_totals top_series top_sku_stores top_spiky_series zero_streaks date_gaps missing_months "
+    "series_length missing_values duplicate_keys negative_values discount_examples baseline_scorecard"
+).split()
+
+
+def test_audit_writes_every_view(spark, sf0001):
+    explore_jobs.panel_audit_report(spark, sf0001)
+    for name in AUDIT_VIEWS:
+        stored = spark.read.parquet(work_path(spark, "panel_audit_report", sf0001, name))
+        alone = getattr(explore_jobs, name, None)
+        if alone:
+            assert stored.count() == alone(spark, sf0001).count(), name
+
+
+def test_impossible_discounts_are_shown(spark, sf001):
+    n = explore_jobs.discount_violations(spark, sf001).first().n_above_100
+    shown = spark.read.parquet(work_path(spark, "discount_violations", sf001, "examples")).collect()
+    assert len(shown) == min(5, n) > 0 and all(r.discount_in_percent > 100 for r in shown)
+
+
 def test_audit_report_agrees_with_the_individual_jobs(spark, sf0001):
     facts = {(r.section, r.metric): r.value for r in explore_jobs.panel_audit_report(spark, sf0001).collect()}
     ov = explore_jobs.panel_overview(spark, sf0001).first()
@@ -85,3 +108,33 @@ def test_batch_forecast_dates_follow_each_origin(spark, sf0001, trained_small):
         m = o.month - 1 + r.horizon
         assert r.forecast_date == dt.date(o.year + m // 12, m % 12 + 1, 1)
         assert math.isfinite(r.y_pred) and r.y_pred >= 0
+
+
+def test_feature_importance_sums_to_one(spark, sf0001, trained_small):
+    rows = model_jobs.feature_importance(spark, sf0001).collect()
+    assert len(rows) == 4 * 32
+    for h in (1, 2, 3, 4):
+        own = sorted((r for r in rows if r.horizon == h), key=lambda r: r["rank"])
+        assert math.isclose(sum(r.importance for r in own), 1.0)
+        assert [r.importance for r in own] == sorted((r.importance for r in own), reverse=True)
+
+
+def test_intervals_hold_the_forecast(spark, sf0001, trained_small):
+    rows = model_jobs.forecast_intervals(spark, sf0001).collect()
+    assert rows and all(0 <= r.y_lower <= r.y_pred <= r.y_upper for r in rows)
+    for h in (1, 2, 3, 4):
+        widths = [math.log1p(r.y_upper) - math.log1p(r.y_pred) for r in rows if r.horizon == h]
+        assert max(widths) - min(widths) < 1e-9
+
+
+def test_forecasts_meet_their_actuals(spark, sf0001):
+    volumes = {(r.agency, r.sku, r.date): r.volume for r in panel(spark, sf0001, ("volume",)).collect()}
+    last = max(d for _, _, d in volumes)
+    rows = model_jobs.forecast_vs_actuals(spark, sf0001).collect()
+    assert rows and any(r.y_actual is not None for r in rows)
+    for r in rows:
+        y = volumes.get((r.agency, r.sku, r.forecast_date))
+        assert r.y_actual == (y if y is not None and y >= 0 else None)
+        assert (last.year - r.origin_date.year) * 12 + last.month - r.origin_date.month >= 4
+    card = {r.method: r for r in model_jobs.model_vs_baseline(spark, sf0001).collect()}
+    assert set(card) == {"model", "last_value", "seasonal_naive"} and card["model"].coverage > 0

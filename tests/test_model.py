@@ -65,8 +65,10 @@ def test_reloaded_models_predict_identically(spark, seasonal, trained):
     meta = b.load_metadata()
     cfg = b.feature_config()
     rows = spark.read.parquet(f"{b.root}/rows/split=test")
-    models = b.load_models(cfg.horizons)
-    again = Bundle(spark, b.root).load_models(cfg.horizons)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    models = ML.fit_models(rows, meta["raw_feature_names"], meta["feature_names"], cfg, TrainConfig(max_iter=2))
+    Bundle(spark, root).save_models(models)
+    again = Bundle(spark, root).load_models(cfg.horizons)
     p1 = ML.predict(rows, models, meta["raw_feature_names"], meta["feature_names"], cfg).orderBy("agency", "date").collect()
     p2 = ML.predict(rows, again, meta["raw_feature_names"], meta["feature_names"], cfg).orderBy("agency", "date").collect()
     assert p1 == p2
@@ -120,3 +122,42 @@ def test_single_pass_training_rows_equal_a_prefix_build(spark, sf0001):
     want_test = FE.complete_rows(full.where(F.col("date").isin(*test_dates)), meta["raw_feature_names"] + cfg.label_cols)
     got_test = spark.read.parquet(f"{root}/rows/split=test").select(*want_test.columns)
     assert got_test.exceptAll(want_test).count() == 0 and want_test.exceptAll(got_test).count() == 0
+
+
+def test_settings_retrain_and_a_stopped_training_is_not_used(spark, sf0001, monkeypatch):
+    from monthcast.plans import model_jobs as J
+
+    quick, other = TrainConfig(max_iter=1), TrainConfig(max_iter=1, max_depth=2)
+    first = J.ensure_bundle(spark, sf0001, quick)
+    assert J.ensure_bundle(spark, sf0001, quick).root == first.root
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Bundle, "save_metadata", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            J.ensure_bundle(spark, sf0001, other)
+    assert J.ensure_bundle(spark, sf0001, quick).root == first.root
+    changed = J.ensure_bundle(spark, sf0001, other)
+    assert '"max_depth": 2' in changed.load_metadata()["train_config"]
+
+
+def test_csv_columns_are_matched_by_name(spark, seasonal):
+    from monthcast.plans.model_jobs import forecast_from_csv
+    from monthcast.sources.csv import read_sales_csv, write_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up covariates for this test.
+    wide = seasonal.select("sku", (F.month("date") == 7).alias("festival"), F.month("date").alias("holidays"), *[c for c in seasonal.columns if c != "sku"])
+    write_csv(wide, f"{folder}/sales")
+    back = read_sales_csv(spark, f"{folder}/sales")
+    assert {r.sku for r in back.select("sku").distinct().collect()} == {"S1"}
+    assert dict(back.dtypes)["festival"] == "boolean" and dict(back.dtypes)["holidays"] == "double"
+    assert forecast_from_csv(spark, f"{folder}/sales").count() == 40 * 4
+    write_csv(wide.drop("sku", "volume"), f"{folder}/short")
+    with pytest.raises(ValueError, match="sku, volume"):
+        read_sales_csv(spark, f"{folder}/short")
+    write_csv(wide.withColumn("remark", F.lit("a text")), f"{folder}/text")
+    with pytest.raises(ValueError, match="remark"):
+        forecast_from_csv(spark, f"{folder}/text")

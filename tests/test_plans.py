@@ -1,10 +1,13 @@
 """Physical-plan checks: no Python in the hot path, one series shuffle per feature build."""
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.plans import baseline_jobs, explore_jobs, feature_jobs, ingest_jobs
+from monthcast.plans.tables import panel
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -45,10 +48,18 @@ def test_feature_build_shuffles_the_panel_once_by_series(spark, sf0001):
 
 
 def test_holdout_filter_is_applied_before_the_dedup_shuffle(spark, sf0001):
+    p = panel(spark, sf0001, ("volume",))
+    cutoff = p.select(F.add_months(F.trunc(F.max("date"), "month"), -4)).first()[0]
     plan = _plan(baseline_jobs.baseline_seasonal_naive(spark, sf0001))
-    for block in plan.split("Exchange hashpartitioning(agency")[1:]:
-        below = block.split("FileScan")[0]
-        assert "Filter" in below, plan
+    below = plan.split("Exchange hashpartitioning(agency")[-1]
+    filters = [line for line in below.splitlines() if "Filter" in line]
+    assert any(f"> {cutoff}" in line or f"> {(cutoff - dt.date(1970, 1, 1)).days}" in line for line in filters), plan
+
+
+def test_scorecard_reads_the_feed_once(spark, sf0001):
+    spark.catalog.clearCache()
+    plan = _plan(baseline_jobs.baseline_scorecard(spark, sf0001))
+    assert plan.split("== Initial Plan ==")[-1].count("FileScan") == 1 and "Join" not in plan, plan
 
 
 def test_top_series_pushes_its_keys_into_the_scan(spark, sf0001, capsys):

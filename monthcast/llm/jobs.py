@@ -92,6 +92,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *[count(k).alias(f"n_{k}") for k in SEC.KINDS],
         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "model")), 256).alias("base_sha256"),
         listed("found").alias("spans"),
+        F.size(F.filter("found", lambda s: s["confirmed"])).cast("long").alias("n_confirmed"),
     )
 
 

@@ -101,7 +101,7 @@ def fit(labelled: DataFrame, per_language: int = FIT_DOCUMENTS, centroids: int =
     @arrow_udf("array<struct<letters: int, counts: binary>>")
     def vectors(texts: pa.Array) -> pa.Array:
         def of(codes):
-            return {"letters": int((codes > 0).sum()), "counts": count_ngrams(codes).astype(np.uint16).tobytes()}
+            return {"letters": int((codes > 0).sum()), "counts": count_ngrams(codes).clip(max=0xFFFF).astype(np.uint16).tobytes()}
 
         out = []
         for t in texts:

@@ -129,15 +129,20 @@ def train(windows: list[str], labels, filters: int = 16, taps: int = 5, passes:
     net.out, net.offset = net.out * np.float32(slope), net.offset * slope + shift
     secrets = np.sort(net.score(codes[held])[y[held] > 0.5])
     if len(secrets):
-        net.threshold = max(0.5, float(secrets[int((1 - MIN_RECALL) * len(secrets))]))
+        net.threshold = float(secrets[int((1 - MIN_RECALL) * len(secrets))])
     return net
 
 
-def made_findings(surroundings: list[str], n: int = 1500, seed: int = 11) -> tuple[list[str], list[int]]:
+def made_findings(surroundings: list[str], n: int = 4000, seed: int = 11) -> tuple[list[str], list[int]]:
     """Labelled findings made up for training: random keys, and names, paths and numbers that are none."""
     rng = np.random.default_rng(seed)
     alphabets = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"]
-    words = [w for s in surroundings for w in re.findall(r"[A-Za-z]{2,12}", s)] or ["data", "page", "image", "the", "file"]
+    words = [w for s in surroundings for w in re.findall(r"\b[A-Za-z]{2,12}\b", s)]
+    # Any language's words: consonants and vowels in turn, so that the network does not depend on the few at hand.
+    for _ in range(max(500, len(words))):
+        sounds = [(("bcdfghklmnprstvw", "aeiou")[j % 2], rng.random() < 0.2) for j in range(rng.integers(2, 10))]
+        word = "".join(letters[rng.integers(len(letters))] * (1 + twice) for letters, twice in sounds)
+        words.append(word.title() if rng.random() < 0.2 else word)
     texts, labels = [], []
     for i in range(n):
         if i % 2:
@@ -148,7 +153,9 @@ def made_findings(surroundings: list[str], n: int = 1500, seed: int = 11) -> tup
             parts = [words[j] for j in rng.integers(len(words), size=rng.integers(2, 6))]
             parts.insert(int(rng.integers(len(parts) + 1)), str(rng.integers(10 ** int(rng.integers(1, 9)))))
             run = joint.join(parts).ljust(16, "0")
-        around = surroundings[rng.integers(len(surroundings))] if surroundings else " " * 2 * CONTEXT
+        around = " ".join(words[j] for j in rng.integers(len(words), size=CONTEXT))
+        if surroundings and rng.random() < 0.5:
+            around = CANDIDATE.sub(" ", surroundings[rng.integers(len(surroundings))])
         before, after = around[:CONTEXT].rjust(CONTEXT), around[-CONTEXT:]
         texts.append((before[:-1] + " " + run[:PIECE] + " " + after)[:WIDTH])
         labels.append(i % 2)
@@ -184,29 +191,39 @@ def fit(docs: DataFrame, findings: int = FIT_FINDINGS) -> Network:
 
 
 def find_secrets(text: Column, network: Network | None) -> Column:
-    """All spans of the text by start, as structs of ``kind``, ``start`` and ``end`` in characters.
+    """All spans of the text by start, as structs of ``kind``, ``start`` and ``end`` in characters, and ``confirmed``.
 
-    NULL and empty texts have none.  Without a network only the patterns count.
+    The network reads what the patterns find as well.  Those spans stay in any
+    case; ``confirmed`` says whether it takes them for secrets too.  NULL and
+    empty texts have none.  Without a network only the patterns count, and
+    nothing is confirmed.
     """
 
-    @arrow_udf("array<struct<kind: string, start: int, end: int>>")
+    @arrow_udf("array<struct<kind: string, start: int, end: int, confirmed: boolean>>")
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found, more = [], []
+            found, read = [], []
             for i, t in enumerate(batch):
                 text = t.as_py() or ""
                 known = patterned(text)
                 found.append(known)
                 if network and text:
-                    more += [(i, a, b, w) for a, b in candidates(text, known) for w in pieces(text, a, b)]
-            if more:
-                hits = network.score(_codes([w for *_, w in more])) >= network.threshold
-                for i, a, b in dict.fromkeys((i, a, b) for (i, a, b, _), hit in zip(more, hits, strict=True) if hit):
-                    found[i] = [*found[i], (a, b, len(KINDS) - 1)]
-            yield pa.array(
-                [[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in sorted(f, key=lambda s: (s[0], s[2], s[1]))] for f in found],
-                pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
-            )
+                    more = [(a, b, len(KINDS) - 1) for a, b in candidates(text, known)]
+                    read += [((i, *span), w) for span in known + more for w in pieces(text, *span[:2])]
+            hits = network.score(_codes([w for _, w in read])) >= network.threshold if read else ()
+            confirmed = dict.fromkeys(span for (span, _), hit in zip(read, hits, strict=True) if hit)
+            for i, *span in confirmed:
+                if KINDS[span[2]] == "model":
+                    found[i] = [*found[i], tuple(span)]
+            rows = [
+                [
+                    {"kind": KINDS[k], "start": a, "end": b, "confirmed": (i, a, b, k) in confirmed}
+                    for a, b, k in sorted(f, key=lambda s: (s[0], s[2], s[1]))
+                ]
+                for i, f in enumerate(found)
+            ]
+            kinds = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("confirmed", pa.bool_())]
+            yield pa.array(rows, pa.list_(pa.struct(kinds)))
 
     hinted = F.when(text.rlike(HINT), text)
     return spans(hinted)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators import baselines as BL
+from monthcast.operators import clusters as CL
 from monthcast.operators import explore as X
 from monthcast.operators import metrics as MT
 from monthcast.operators import quality as Q
@@ -149,6 +150,13 @@ def covariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return covariate_drift_of(panel(spark, data_dir).checkpoint(), PANEL_VALUES)
 
 
+def store_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores in up to five groups of similar yearly sales pattern, to plan models per group."""
+    ensure_checkpoint_dir(spark)
+    profiles = CL.yearly_profiles(panel(spark, data_dir, TARGET).where("volume >= 0"))
+    return CL.store_clusters(profiles.checkpoint())
+
+
 def _facts(section: str, one_row: DataFrame, metrics: dict[str, str]) -> DataFrame:
     """Unpivot chosen columns of a one-row frame into (section, metric, value)."""
     entries = [

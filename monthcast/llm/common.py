@@ -28,9 +28,13 @@ def ready(spark: SparkSession) -> None:
     workers.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")  # idle workers give memory back
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ready(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents")
 
 
 def word_count(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Jobs over a folder of tables: each applies one operator to every document.
 
 Every job takes a ``SparkSession`` and a folder that holds ``documents.parquet``
-(doc_id, text, lang, source, n_chars) and returns a DataFrame.
+(doc_id, text, lang, source, n_chars) and returns a DataFrame.  Two jobs also read
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast.llm import alignment as AL
 from monthcast.llm import byte_bpe as BPE
+from monthcast.llm import decontamination as DEC
+from monthcast.llm import hard_negatives as HN
 from monthcast.llm import kd_shards as KD
 from monthcast.llm import language_id as LID
 from monthcast.llm import mixing as MX
@@ -24,7 +28,7 @@ from monthcast.llm import repeats as REP
 from monthcast.llm import secrets as SEC
 from monthcast.llm import simhash as SIM
 from monthcast.llm import token_counts as TOK
-from monthcast.llm.common import checkpointed, read_documents, word_count
+from monthcast.llm.common import checkpointed, read_documents, read_table, word_count
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +161,39 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return REP.remove_repeats(docs).select("doc_id", "own.*")
+
+
+def find_test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of ``benchmark`` items, how many of their words, and of which items."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = DEC.find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, rows of another label that come close to its best rows of the same label.
+
+    A seventh of the labels is changed first, as wrong labels are what makes
+    hard negatives hard.  Components are rounded down to 256ths.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    vectors = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", finite))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    return HN.mine(rows, F.col("id") % 100 == 0)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = AL.load_tokenizers(spark, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return AL.align_tokenizers(read_documents(spark, data_dir), files)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +34,7 @@ from monthcast.llm.common import checkpointed
 BATCH_BYTES = 2 << 20
 #: A worker forgets its windows when it holds this many.
 KNOWN_WINDOWS = 1 << 18
+_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 class ByteLevel(Codec):
@@ -74,71 +74,75 @@ class Pieces:
         return np.array(self.model.encode(text, num_threads=1), np.int32)
 
 
-class Window:
-    """The alignment of a few tokens: its groups as text, and how often each pair of ids is linked."""
-
-    def __init__(self, a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]):
-        groups, links, i, j = [], Counter(), 0, 0
-        for end in sorted({*ends_a} & {*ends_b}):
-            k, m = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-            while k < len(a) and ends_a[k] == end:
-                k += 1
-            while m < len(b) and ends_b[m] == end:
-                m += 1
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            times_b = Counter(b[j:m])
-            for x, n in Counter(a[i:k]).items():
-                for y, o in times_b.items():
-                    links[(x << 32) | y] += n * o
-            i, j = k, m
-        self.groups, self.n_groups = ";".join(groups), len(groups)
-        self.pairs = np.array(list(links), np.int64)
-        self.times = np.array(list(links.values()), np.int64)
-
-
 class Aligner:
     def __init__(self, a: bytes, b: bytes):
         self.a, self.b = ByteLevel(a), Pieces(b)
         self.lengths = [np.array([len(t) for t in own.tokens]) for own in (self.a, self.b)]
-        self.known: dict[tuple[bytes, bytes], Window] = {}
-
-    def windows(self, text: str) -> tuple[int, int, list[Window]]:
-        """Tokens on both sides, and the windows; nothing for texts whose bytes do not come back from both."""
-        whole = (" " + text).encode()
-        ids = self.a.encode(" " + text), self.b.encode(text)
-        for own, found in zip((self.a, self.b), ids, strict=True):
-            if not text or b"".join(map(own.tokens.__getitem__, found.tolist())) != whole:
-                return 0, 0, []
-        ends_a, ends_b = (np.cumsum(n[i]) for n, i in zip(self.lengths, ids, strict=True))
-        shared = np.intersect1d(ends_a, ends_b)
-        anchors = shared[np.frombuffer(whole + b" ", np.uint8)[shared] == 0x20]
-        cuts = [np.searchsorted(e, anchors, "right").tolist() for e in (ends_a, ends_b)]
-        raw_a, raw_b = (memoryview(i.tobytes()) for i in ids)
-        if len(self.known) > KNOWN_WINDOWS:
-            self.known.clear()
-        found, i, j = [], 0, 0
-        for k, m in zip(*cuts, strict=True):
-            key = bytes(raw_a[4 * i : 4 * k]), bytes(raw_b[4 * j : 4 * m])
-            window = self.known.get(key)
-            if window is None:
-                own = ids[0][i:k].tolist(), ids[1][j:m].tolist()
-                start = int(ends_a[i - 1]) if i else 0
-                window = self.known[key] = Window(*own, (ends_a[i:k] - start).tolist(), (ends_b[j:m] - start).tolist())
-            found.append(window)
+        # Each id as text, twice: within its group's list, and at the end of it.
+        self.shown = [f"{i}{c}" for i in range(len(self.a.tokens)) for c in ",|"]
+        self.shown += [f"{i}{c}" for i in range(len(self.b.tokens)) for c in ",;"]
+        #: The token ids of a window on both sides, with its groups as text and its links.
+        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+
+    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+
+    def learn(self, new: dict[tuple[bytes, bytes], None]) -> None:
+        """Align all new windows at once."""
+        a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*new, strict=True))
+        ends_a, ends_b = self.ends(a, b)
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        upto_a, upto_b = (np.cumsum(np.bincount(g, minlength=len(shared))) for g in (group_a, group_b))
+        n_b = np.diff(upto_b, prepend=0)
+        before_b = (upto_b - n_b)[group_a]
+        # Every token of a is linked to all tokens of b in its group.
+        links = n_b[group_a]
+        upto = np.cumsum(links)
+        partner = np.arange(links.sum()) + np.repeat(before_b - upto + links, links)
+        pairs = (np.repeat(a << 32, links) | b[partner]).tobytes()
+        # As text, a group's tokens of a come first.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_b] = 2 * a + (ends_a == shared[group_a])
+        order[np.arange(len(b)) + upto_a[group_b]] = 2 * (len(self.a.tokens) + b) + (ends_b == shared[group_b])
+        texts = list(map(self.shown.__getitem__, order.tolist()))
+        upto = [0, *(8 * upto).tolist()]
+        i = j = 0
+        for key in new:
+            k, m = i + len(key[0]) // 4, j + len(key[1]) // 4
+            self.known[key] = "".join(texts[i + j : k + m]), pairs[upto[i] : upto[k]]
             i, j = k, m
-        return len(ids[0]), len(ids[1]), found
 
     def align(self, text: str | None) -> dict:
-        n_a, n_b, windows = self.windows(text or "")
-        times = Counter(windows)
-        pairs, where = np.unique(np.concatenate([w.pairs for w in times] or [np.array([], np.int64)]), return_inverse=True)
-        links = np.zeros(len(pairs), np.int64)
-        if times:
-            np.add.at(links, where, np.concatenate([n * w.times for w, n in times.items()]))
-        digest = hashlib.sha256(";".join([w.groups for w in windows]).encode()).hexdigest() if windows else ""
-        n_groups = sum(n * w.n_groups for w, n in times.items())
-        own = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": int(links.sum()), "groups_sha256": digest}
-        return own | {"pairs": pairs, "links": links}
+        whole = (" " + (text or "")).encode()
+        ids = (self.a.encode(" " + text), self.b.encode(text)) if text else ()
+        if not ids or any(b"".join(map(s.tokens.__getitem__, i.tolist())) != whole for s, i in zip((self.a, self.b), ids, strict=True)):
+            none = np.array([], np.int64)
+            return {**dict.fromkeys(_COUNTS, 0), "groups_sha256": "", "pairs": none, "links": none}
+        ends = self.ends(*ids)
+        shared = np.intersect1d(*ends, assume_unique=True)
+        anchors = shared[np.frombuffer(whole + b" ", np.uint8)[shared] == 0x20]
+        sides = []
+        for own, end in zip(ids, ends, strict=True):
+            raw, cuts = own.tobytes(), (4 * np.searchsorted(end, anchors, "right")).tolist()
+            sides.append([raw[i:k] for i, k in zip([0, *cuts], cuts, strict=False)])
+        windows = list(zip(*sides, strict=True))
+        if len(self.known) > KNOWN_WINDOWS:
+            self.known.clear()
+        new = dict.fromkeys(w for w in windows if w not in self.known)
+        if new:
+            self.learn(new)
+        groups, links = zip(*map(self.known.__getitem__, windows), strict=True)
+        pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        return {
+            "n_a": len(ids[0]),
+            "n_b": len(ids[1]),
+            "n_groups": len(shared),
+            "n_links": int(times.sum()),
+            "groups_sha256": hashlib.sha256("".join(groups)[:-1].encode()).hexdigest(),
+            "pairs": pairs,
+            "links": times,
+        }
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +159,6 @@ def load_tokenizers(spark: SparkSession, json_path: str, pieces_path: str) -> Br
     return spark.sparkContext.broadcast(tuple(files))
 
 
-_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _DOCUMENT = pa.struct(
     [("doc_id", pa.int64()), *((n, pa.int64()) for n in _COUNTS), ("groups_sha256", pa.string())]
     + [("places", pa.list_(pa.int32())), ("links", pa.list_(pa.int32()))]

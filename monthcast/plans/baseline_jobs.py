@@ -87,6 +87,14 @@ def forecast_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_long(last_value_forecast(panel(spark, data_dir, TARGET), HORIZONS), HORIZONS)
 
 
+def demand_segments(history: DataFrame) -> DataFrame:
+    """(agency, sku, segment, volume): dormant after 12 zero months in a row, intermittent after any, else regular."""
+    streak = F.col("max_zero_streak")
+    segment = F.when(streak >= 12, "dormant").when(streak > 0, "intermittent").otherwise("regular")
+    volume = history.groupBy("agency", "sku").agg(F.sum("volume").alias("volume"))
+    return zero_streaks(history).select("agency", "sku", segment.alias("segment")).join(volume, ["agency", "sku"])
+
+
 def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both naive forecasts scored in regular, intermittent and dormant series.
 
@@ -95,11 +103,7 @@ def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = panel(spark, data_dir, TARGET)
     cutoff, _ = bounds = holdout_bounds(p)
-    history = p.where(F.col("date") <= cutoff)
-    streak = F.col("max_zero_streak")
-    segment = F.when(streak >= 12, "dormant").when(streak > 0, "intermittent").otherwise("regular")
-    volume = history.groupBy("agency", "sku").agg(F.sum("volume").alias("volume"))
-    series = zero_streaks(history).select("agency", "sku", segment.alias("segment")).join(volume, ["agency", "sku"])
+    series = demand_segments(p.where(F.col("date") <= cutoff))
     path = work_path(spark, "segment_scorecard", data_dir, "series")
     series.write.mode("overwrite").parquet(path)
     series = spark.read.parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,13 +144,15 @@ def train(
         plain = [c for c in feats.columns if c not in cfg.label_cols]
         rows = feats.select(*plain, *labels, split.alias("split")).where(F.col("split").isNotNull())
         # Both frames in one pass and one write; label-only months are never written.
-        FE.complete_rows(rows, needed).write.mode("overwrite").partitionBy("split").parquet(f"{root}/rows")
+        complete = FE.complete_rows(rows, needed)
+        complete.write.mode("overwrite").partitionBy("split").parquet(f"{root}/rows")
     else:
         train_feats = FE.build_features(train_src, cfg, profile_rows=F.lit(True), base=base)
         names = FE.select_features(train_feats, cfg)
         raw_names, safe_names = [r for r, _ in names], [s for _, s in names]
         needed = raw_names + cfg.label_cols
-        FE.complete_rows(train_feats, needed).write.mode("overwrite").parquet(f"{root}/rows/{ROWS['train']}")
+        complete = FE.complete_rows(train_feats, needed)
+        complete.write.mode("overwrite").parquet(f"{root}/rows/{ROWS['train']}")
         if test_dates:
             src = data.where(d >= F.lit(test_dates[0]))
             test_feats = FE.build_features(src, cfg, profile_rows=d <= F.lit(last_train), base=base)
@@ -157,7 +160,7 @@ def train(
         else:
             test_rows = FE.complete_rows(train_feats, needed).limit(0)
         test_rows.write.mode("overwrite").parquet(f"{root}/rows/{ROWS['test']}")
-    train_rows = read_rows(spark, root, "train")
+    train_rows = read_rows(spark, root, "train", like=complete)
     test_rows = read_rows(spark, root, "test", like=train_rows)
     n_train, n_test = train_rows.count(), test_rows.count()
     clock.lap("training and test rows written")
@@ -197,17 +200,35 @@ def train(
     return TrainResult(bundle, bundle.load_metrics(), scope, n_train, n_test)
 
 
-def _bundle_folder(spark, data_dir, cfg: FeatureConfig, tcfg: TrainConfig, kind: str = "bundle") -> str:
+@dataclass(frozen=True)
+class PanelSource:
+    """A panel to train on and forecast from: how to load it, and a name that sets its bundles apart."""
+
+    name: str
+    load: Callable[[SparkSession, str], DataFrame]
+
+
+FEED_PANEL = PanelSource("", panel)
+
+
+def _bundle_folder(
+    spark, data_dir, cfg: FeatureConfig, tcfg: TrainConfig, kind: str = "bundle", source: PanelSource = FEED_PANEL
+) -> str:
     """Where bundles for this feed, as it is now, and these settings lie."""
+    kind = f"{kind}_{source.name}" if source.name else kind
     return work_path(spark, kind, data_dir, fingerprint(spark, table_path(data_dir, "monthly_volume"), cfg, tcfg))
 
 
 def ensure_bundle(
-    spark: SparkSession, data_dir: str, tcfg: TrainConfig = TrainConfig(), cfg: FeatureConfig = FeatureConfig()
+    spark: SparkSession,
+    data_dir: str,
+    tcfg: TrainConfig = TrainConfig(),
+    cfg: FeatureConfig = FeatureConfig(),
+    source: PanelSource = FEED_PANEL,
 ) -> Bundle:
     """The bundle trained on this folder's feed with these settings, training it first if there is none."""
-    folder = _bundle_folder(spark, data_dir, cfg, tcfg)
-    return Bundle.latest(spark, folder) or train(spark, panel(spark, data_dir), new_bundle_path(folder), cfg, tcfg).bundle
+    folder = _bundle_folder(spark, data_dir, cfg, tcfg, source=source)
+    return Bundle.latest(spark, folder) or train(spark, source.load(spark, data_dir), new_bundle_path(folder), cfg, tcfg).bundle
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str, p: DataFrame, cutoff) -> DataFrame:
@@ -266,23 +287,23 @@ def forecast(spark: SparkSession, sales: DataFrame, bundle: Bundle, origins: Dat
 # ---- jobs ---------------------------------------------------------------
 
 
-def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forecaster(spark: SparkSession, data_dir: str, source: PanelSource = FEED_PANEL) -> DataFrame:
     """Train the per-horizon models on the folder's feed; returns the metrics table."""
     cfg, tcfg = FeatureConfig(), TrainConfig()
-    root = new_bundle_path(_bundle_folder(spark, data_dir, cfg, tcfg))
-    return train(spark, panel(spark, data_dir), root, cfg, tcfg).metrics
+    root = new_bundle_path(_bundle_folder(spark, data_dir, cfg, tcfg, source=source))
+    return train(spark, source.load(spark, data_dir), root, cfg, tcfg).metrics
 
 
-def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_forecast(spark: SparkSession, data_dir: str, source: PanelSource = FEED_PANEL) -> DataFrame:
     """Forecast 1-4 months past each series' last month; also written as a headed CSV folder.
 
     The origin rows (one per series) are written once and read by both the
     forecast and the list of series that cannot be forecast, which is
     written beside the forecasts with the features each one misses.
     """
-    bundle = ensure_bundle(spark, data_dir)
-    out_dir = work_path(spark, "batch_forecast", data_dir)
-    origin_rows(spark, panel(spark, data_dir), bundle).write.mode("overwrite").parquet(f"{out_dir}/origins")
+    bundle = ensure_bundle(spark, data_dir, source=source)
+    out_dir = work_path(spark, "batch_forecast", data_dir, *filter(None, [source.name]))
+    origin_rows(spark, source.load(spark, data_dir), bundle).write.mode("overwrite").parquet(f"{out_dir}/origins")
     origins = spark.read.parquet(f"{out_dir}/origins")
     skipped = unforecastable(origins, bundle)
     skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped_series")
@@ -406,11 +427,13 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Train on a user's headed CSV and forecast each of its series; every extra column is a feature.
 
+    Features of prices, discounts or temperatures that the file lacks are left out.
+
     The bundle, with its metrics per horizon, and the forecasts as headed CSV
     are written in the shared folder.
     """
     root = new_bundle_path(work_path(spark, "forecast_from_csv", path))
-    sales = read_sales_csv(spark, path)
+    sales = read_sales_csv(spark, path, absent_as_null=False)
     extras = [f for f in sales.schema.fields if f.name not in FEED_SCHEMA.names]
     if wrong := [f.name for f in extras if isinstance(f.dataType, StringType)]:
         raise ValueError(f"columns that are neither numeric nor boolean: {', '.join(wrong)}")

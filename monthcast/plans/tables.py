@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthcast.sources.feed import read_feed
 from monthcast.sources.panel import PANEL_VALUES, sales_panel
@@ -20,6 +21,10 @@ def agency_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "agency_master"))
 
 
+def sku_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "sku_catalog"))
+
+
 def sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "sales_export"))
 
@@ -29,6 +34,12 @@ def panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> DataFrame:
     return sales_panel(feed(spark, data_dir), values=values)
 
 
+def export_panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> DataFrame:
+    """The panel of the folder's sales export; its records have no arrival time, so the largest row number wins."""
+    rows = sales_export(spark, data_dir).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    return sales_panel(rows, values=values)
+
+
 # Column sets for jobs that need only part of the panel.
 TARGET = ("volume",)
 DATES_ONLY = ()
@@ -41,8 +52,6 @@ def panel_from_table(spark: SparkSession, table_root: str, values=PANEL_VALUES)
     dedup shuffle with a scan, and date filters prune its partitions.  Only
     first-of-month rows belong to the panel.
     """
-    from pyspark.sql import functions as F
-
     from monthcast.sources.table import KeyedPanelTable
 
     rows = KeyedPanelTable(spark, table_root).read().where(F.dayofmonth("date") == 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.sources.feed import FEED_SCHEMA, require_columns
+from monthcast.sources.feed import FEED_SCHEMA, MEASURE_COLUMNS, require_columns
 
 # Microseconds survive the round trip only with an explicit pattern.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -79,12 +79,13 @@ def _kinds(raw: DataFrame, names: list[str]) -> list[T.StructField]:
     return fields
 
 
-def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA, absent_as_null: bool = True) -> DataFrame:
     """Read a headed sales export, its columns in any order, into ``schema``.
 
     Columns are matched by header name; a blank first header is the row
-    index.  A missing required column is an error, any other missing column is
-    NULL.  Columns that ``schema`` lacks follow it, as numbers, booleans or text.
+    index.  A missing required column is an error.  Any other missing column is
+    NULL, or left out if it is a measure and ``absent_as_null`` is false.  Columns
+    that ``schema`` lacks follow it, as numbers, booleans or text.
     """
     raw = (
         spark.read.option("header", True)
@@ -98,6 +99,7 @@ def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_S
     known = [
         _typed(f.name, f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
         for f in schema.fields
+        if absent_as_null or f.name in raw.columns or f.name not in MEASURE_COLUMNS
     ]
     extras = _kinds(raw, [c for c in raw.columns if c not in schema.names])
     return raw.select(*known, *[_typed(f.name, f.dataType) for f in extras])

@@ -65,6 +65,12 @@ def sales_panel(feed: DataFrame, keep_load_columns: bool = False, values=PANEL_V
     return panel
 
 
+def product_panel(feed: DataFrame, values=PANEL_VALUES) -> DataFrame:
+    """The panel with each product under one code: case and outer spaces of ``sku`` don't matter."""
+    rows = valid_month_rows(feed, values=values).withColumn("sku", F.upper(F.trim("sku")))
+    return latest_per_key(rows).drop("loaded_at", "row_idx")
+
+
 def upsert_rows(feed: DataFrame) -> DataFrame:
     """Rows eligible for the keyed panel table: any real YYYY-MM-DD date."""
     return valid_month_rows(feed, month_start_only=False)

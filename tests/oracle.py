@@ -21,14 +21,14 @@ def duck(data_dir: str, sql: str, with_panel: bool = True) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
-        return v.date()
+        return v.date() if v == v.normalize() else v.tz_localize(None)
     return v
 
 

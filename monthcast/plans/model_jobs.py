@@ -28,7 +28,7 @@ from monthcast.operators.splits import holdout_bounds
 from monthcast.operators.windows import SeriesWindow
 from monthcast.operators.profile import series_profile
 from monthcast.plans import model as ML
-from monthcast.plans.tables import panel, table_path
+from monthcast.plans.tables import export_panel, panel, table_path
 from monthcast.session import ensure_checkpoint_dir, work_path
 from monthcast.sources.bundle import Bundle, config_json, new_bundle_path
 from monthcast.sources.csv import read_csv, read_sales_csv, write_csv
@@ -202,13 +202,15 @@ def train(
 
 @dataclass(frozen=True)
 class PanelSource:
-    """A panel to train on and forecast from: how to load it, and a name that sets its bundles apart."""
+    """A panel to train on and forecast from: how to load it from which table, and a name that sets its bundles apart."""
 
     name: str
     load: Callable[[SparkSession, str], DataFrame]
+    table: str = "monthly_volume"
 
 
 FEED_PANEL = PanelSource("", panel)
+EXPORT_PANEL = PanelSource("sales_export", export_panel, "sales_export")
 
 
 def _bundle_folder(
@@ -216,7 +218,7 @@ def _bundle_folder(
 ) -> str:
     """Where bundles for this feed, as it is now, and these settings lie."""
     kind = f"{kind}_{source.name}" if source.name else kind
-    return work_path(spark, kind, data_dir, fingerprint(spark, table_path(data_dir, "monthly_volume"), cfg, tcfg))
+    return work_path(spark, kind, data_dir, fingerprint(spark, table_path(data_dir, source.table), cfg, tcfg))
 
 
 def ensure_bundle(

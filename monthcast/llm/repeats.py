@@ -25,9 +25,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType
 
 from monthcast.llm.common import checkpointed
 
@@ -123,8 +125,20 @@ def without(text: str | None, ranges, length: int = LENGTH) -> dict:
     return {"kept": raw[~gone].tobytes(), "n_bytes": len(raw), "n_removed": int(gone.sum()), "n_spans": spans}
 
 
+@arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel: they meet their ranges three times, so their size decides the disk this needs."""
+    tool = zstandard.ZstdCompressor(level=3)
+    return pa.array([tool.compress((t.as_py() or "").encode()) for t in texts], pa.binary())
+
+
+def unpacked(texts: pa.Array) -> list[str]:
+    tool = zstandard.ZstdDecompressor()
+    return [tool.decompress(t.as_py()).decode() for t in texts]
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, pieces: tuple = PIECES) -> DataFrame:
-    """(doc_id, own) for rows of (doc_id, text); ``own`` has kept_sha256, n_bytes, n_removed and n_spans.
+    """(doc_id, own) for rows of (doc_id, text); ``own`` has n_bytes, n_removed, n_spans and kept_sha256.
 
     ``doc_id`` must be unique.  NULL text counts as empty, and texts shorter
     than ``length`` bytes stay whole.  All places of a repeated string go, the
@@ -142,27 +156,28 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, pieces: tuple = PIECES
         @arrow_udf("array<struct<a: int, b: int, piece: long, whole: long>>")
         def find(texts: pa.Array, ranges: pa.Array) -> pa.Array:
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-            found = [stretches(t.as_py(), length, piece, own) for t, own in zip(texts, pairs(ranges), strict=True)]
+            plain = unpacked(texts) if pa.types.is_binary(texts.type) else texts.to_pylist()
+            found = [stretches(t, length, piece, own) for t, own in zip(plain, pairs(ranges), strict=True)]
             return rows(found, ["a", "b", "piece", "whole"], kinds)
 
         return find
 
     @arrow_udf("array<struct<a: int, string: long>>")
     def singly(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        found = [strings(t.as_py(), own, length) for t, own in zip(texts, pairs(ranges), strict=True)]
+        found = [strings(t, own, length) for t, own in zip(unpacked(texts), pairs(ranges), strict=True)]
         return rows(found, ["a", "string"], [pa.int32(), pa.int64()])
 
-    @arrow_udf("kept_sha256 string, n_bytes long, n_removed long, n_spans long")
+    @arrow_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         out = []
-        for t, own in zip(texts, pairs(ranges), strict=True):
-            r = without(t.as_py(), own, length)
+        for t, own in zip(unpacked(texts), pairs(ranges), strict=True):
+            r = without(t, own, length)
             out.append({"kept_sha256": hashlib.sha256(r.pop("kept")).hexdigest(), **r})
-        return pa.array(out, pa.struct([("kept_sha256", pa.string()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans"))]))
+        return pa.array(out, pa.struct([*((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")), ("kept_sha256", pa.string())]))
 
     ranges = F.collect_list(F.struct("a", "b")).alias("ranges")
-    texts = docs.select("doc_id", "text")
-    left = texts.withColumn("ranges", F.lit(None).cast("array<struct<a: int, b: int>>"))
+    texts = docs.select("doc_id", packed("text").alias("text"))
+    left = docs.select("doc_id", "text", F.lit(None).cast("array<struct<a: int, b: int>>").alias("ranges"))
     gone = []
     for piece in pieces:
         marked = _settle(left.select("doc_id", F.explode(stretches_by(piece)("text", "ranges")).alias("s")).select("doc_id", "s.*"))

@@ -81,15 +81,18 @@ class Aligner:
         # Each id as text, twice: within its group's list, and at the end of it.
         self.shown = [f"{i}{c}" for i in range(len(self.a.tokens)) for c in ",|"]
         self.shown += [f"{i}{c}" for i in range(len(self.b.tokens)) for c in ",;"]
-        #: The token ids of a window on both sides, with its groups as text and its links.
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.first_b = len(self.a.tokens)
+        #: The token ids of a window (those of a, then those of b plus ``first_b``), with its groups as text and its links.
+        self.known: dict[bytes, tuple[str, bytes]] = {}
 
     def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
 
-    def learn(self, new: dict[tuple[bytes, bytes], None]) -> None:
+    def learn(self, new: dict[bytes, None]) -> None:
         """Align all new windows at once."""
-        a, b = (np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in zip(*new, strict=True))
+        ids = np.frombuffer(b"".join(new), np.int32).astype(np.int64)
+        of_a = ids < self.first_b
+        a, b = ids[of_a], ids[~of_a] - self.first_b
         ends_a, ends_b = self.ends(a, b)
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
@@ -104,35 +107,40 @@ class Aligner:
         # As text, a group's tokens of a come first.
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + before_b] = 2 * a + (ends_a == shared[group_a])
-        order[np.arange(len(b)) + upto_a[group_b]] = 2 * (len(self.a.tokens) + b) + (ends_b == shared[group_b])
+        order[np.arange(len(b)) + upto_a[group_b]] = 2 * (self.first_b + b) + (ends_b == shared[group_b])
         texts = list(map(self.shown.__getitem__, order.tolist()))
-        upto = [0, *(8 * upto).tolist()]
-        i = j = 0
+        # Links up to each token of either side, in the order of the keys.
+        upto = [0, *(8 * np.concatenate([[0], upto]))[np.cumsum(of_a)].tolist()]
+        start = 0
         for key in new:
-            k, m = i + len(key[0]) // 4, j + len(key[1]) // 4
-            self.known[key] = "".join(texts[i + j : k + m]), pairs[upto[i] : upto[k]]
-            i, j = k, m
+            end = start + len(key) // 4
+            self.known[key] = "".join(texts[start:end]), pairs[upto[start] : upto[end]]
+            start = end
 
     def align(self, text: str | None) -> dict:
         whole = (" " + (text or "")).encode()
         ids = (self.a.encode(" " + text), self.b.encode(text)) if text else ()
-        if not ids or any(b"".join(map(s.tokens.__getitem__, i.tolist())) != whole for s, i in zip((self.a, self.b), ids, strict=True)):
+        ends = self.ends(*ids) if ids else ()
+        # Bytes always come back from byte-level tokens, so there their number is enough.
+        if not ids or ends[0][-1] != len(whole) or b"".join(map(self.b.tokens.__getitem__, ids[1].tolist())) != whole:
             none = np.array([], np.int64)
             return {**dict.fromkeys(_COUNTS, 0), "groups_sha256": "", "pairs": none, "links": none}
-        ends = self.ends(*ids)
         shared = np.intersect1d(*ends, assume_unique=True)
         anchors = shared[np.frombuffer(whole + b" ", np.uint8)[shared] == 0x20]
-        sides = []
-        for own, end in zip(ids, ends, strict=True):
-            raw, cuts = own.tobytes(), (4 * np.searchsorted(end, anchors, "right")).tolist()
-            sides.append([raw[i:k] for i, k in zip([0, *cuts], cuts, strict=False)])
-        windows = list(zip(*sides, strict=True))
+        cuts = [np.concatenate([[0], np.searchsorted(end, anchors, "right")]) for end in ends]
+        # Window after window, its tokens of a and then those of b.
+        merged = np.empty(len(ids[0]) + len(ids[1]), np.int32)
+        merged[np.arange(len(ids[0])) + np.repeat(cuts[1][:-1], np.diff(cuts[0]))] = ids[0]
+        merged[np.arange(len(ids[1])) + np.repeat(cuts[0][1:], np.diff(cuts[1]))] = ids[1] + self.first_b
+        raw, places = merged.tobytes(), (4 * (cuts[0] + cuts[1])).tolist()
+        windows = [raw[i:k] for i, k in zip(places, places[1:], strict=False)]
         if len(self.known) > KNOWN_WINDOWS:
             self.known.clear()
-        new = dict.fromkeys(w for w in windows if w not in self.known)
-        if new:
-            self.learn(new)
-        groups, links = zip(*map(self.known.__getitem__, windows), strict=True)
+        found = list(map(self.known.get, windows))
+        if None in found:
+            self.learn(dict.fromkeys(w for w, f in zip(windows, found, strict=True) if f is None))
+            found = map(self.known.__getitem__, windows)
+        groups, links = zip(*found, strict=True)
         pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
         return {
             "n_a": len(ids[0]),

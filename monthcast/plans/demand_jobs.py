@@ -16,10 +16,10 @@ from monthcast.operators.new_products import seasonal_forecast
 from monthcast.operators.splits import holdout_bounds
 from monthcast.plans.baseline_jobs import demand_segments
 from monthcast.plans.model_jobs import PanelSource
-from monthcast.plans.tables import TARGET, feed, panel, sku_catalog
+from monthcast.plans.tables import TARGET, agency_master, feed, panel, sku_catalog
 from monthcast.session import work_path
 from monthcast.sources.history import panel_at, record_history
-from monthcast.sources.panel import product_panel
+from monthcast.sources.panel import product_panel, with_filled_store_features
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,12 @@ def filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 FILLED_PANEL = PanelSource("complete_panel", filled_panel)
 
 
+#: Train on and forecast from the panel with its stores' catchment, income and age as features.
+STORE_PANEL = PanelSource(
+    "store_features", lambda spark, data_dir: with_filled_store_features(panel(spark, data_dir), agency_master(spark, data_dir))
+)
+
+
 def complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with one row per calendar month, written as a table; the months put in are counted."""
     path = work_path(spark, "complete_panel", data_dir, uuid.uuid4().hex)

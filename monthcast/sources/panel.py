@@ -112,6 +112,19 @@ def with_store_features(panel: DataFrame, agency_master: DataFrame) -> DataFrame
     return joined.select(*panel.columns, "avg_population", "avg_household_income", "store_age_months")
 
 
+def with_filled_store_features(panel: DataFrame, agency_master: DataFrame) -> DataFrame:
+    """``panel`` with the store features as a model can take them: 0 where unknown, and whether they are known.
+
+    A model leaves out rows with a missing feature, so NULLs would cost every
+    series of a store without an entry or an income.
+    """
+    rows = with_store_features(panel, agency_master)
+    known = {"store_known": F.col("store_age_months"), "income_known": F.col("avg_household_income")}
+    return rows.withColumns({n: c.isNotNull().cast("int") for n, c in known.items()}).fillna(
+        0, ["avg_population", "avg_household_income", "store_age_months"]
+    )
+
+
 # The same panel in DuckDB SQL over a view named monthly_volume: used as an
 # independent statement of the dedup rule in tests.  Query SQL elsewhere in
 # the library continues this WITH list.

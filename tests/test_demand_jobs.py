@@ -9,8 +9,9 @@ from monthcast.operators.calendar import COMPLETE_PANEL_SQL
 from monthcast.operators.intermittent import INTERMITTENT_FORECAST_SQL, smoothed_sales
 from monthcast.operators.new_products import NEW_PRODUCT_FORECAST_SQL
 from monthcast.plans import backtest_jobs, demand_jobs
-from monthcast.plans.model_jobs import train_forecaster
+from monthcast.plans.model_jobs import batch_forecast, ensure_bundle, forecast_from_csv, train_forecaster
 from monthcast.session import work_path
+from monthcast.sources.csv import write_csv
 from monthcast.sources.history import PANEL_AS_KNOWN_SQL, panel_at, record_history
 from monthcast.sources.panel import sales_panel
 from tests.helpers import series
@@ -95,3 +96,32 @@ def test_champion_has_the_smallest_error(spark, sf0001):
         # the last value can always be forecast, so a winner is never worse
         assert r.y_pred >= 0 and (r.method == "last_value" or maes["last_value"] is None or maes[r.method] < maes["last_value"])
     assert {r.method for r in rows} > {"last_value"}
+
+
+def test_store_features_cost_no_series(spark, sf001):
+    def forecast_series(*source):
+        return {(r.agency, r.sku) for r in batch_forecast(spark, sf001, *source).select("agency", "sku").distinct().collect()}
+
+    incomes = spark.read.parquet(f"{sf001}/agency_master.parquet").where("avg_household_income is not null")
+    known = {r.agency for r in incomes.collect()}
+    found = forecast_series(demand_jobs.STORE_PANEL)
+    assert found == forecast_series() and any(a not in known for a, _ in found)
+    names = ensure_bundle(spark, sf001, source=demand_jobs.STORE_PANEL).load_metadata()["feature_names"]
+    assert {"avg_population", "avg_household_income", "store_age_months", "store_known", "income_known"} <= set(names) and len(names) == 37
+
+
+def export(spark, n_months):
+    months = [(y, m) for y in range(2019, 2024) for m in range(1, 13)][:n_months]
+    rows = [(f"A{a}", "S", f"{y}-{m:02}-01", float(a + m)) for a in range(30) for y, m in months]
+    return spark.createDataFrame(rows, "agency string, sku string, date string, volume double")
+
+
+def test_csv_without_optional_columns(spark, tmp_path):
+    write_csv(export(spark, 48), str(tmp_path / "sales"))
+    assert forecast_from_csv(spark, str(tmp_path / "sales")).count() == 30 * 4
+
+
+def test_csv_without_a_complete_row(spark, tmp_path):
+    write_csv(export(spark, 14), str(tmp_path / "sales"))
+    with pytest.raises(ValueError, match="history too short"):
+        forecast_from_csv(spark, str(tmp_path / "sales"))

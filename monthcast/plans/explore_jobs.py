@@ -14,7 +14,7 @@ from monthcast.operators import metrics as MT
 from monthcast.operators import quality as Q
 from monthcast.operators.drift import covariate_drift as covariate_drift_of
 from monthcast.plans.tables import DATES_ONLY, TARGET, feed, panel
-from monthcast.session import ensure_checkpoint_dir, work_path
+from monthcast.session import ensure_checkpoint_dir, result_table, work_path, written_once
 from monthcast.sources.feed import lenient_ingest as lenient
 from monthcast.sources.panel import PANEL_VALUES, sales_panel
 
@@ -96,18 +96,18 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, percentiles and max of volume and the series-structure measures.
 
     Six measures derive from the panel and the summary reads them twice, so
-    the panel and the measure table are checkpointed to the shared folder:
-    the feed is deduplicated once.
+    the panel and the measure table are written once: the feed is
+    deduplicated once.  Only the summary stays.
     """
     ensure_checkpoint_dir(spark)
-    p = panel(spark, data_dir, TARGET).checkpoint()
-    return X.summary_stats(_structure_measures(p).checkpoint())
+    with written_once(panel(spark, data_dir, TARGET)) as p, written_once(_structure_measures(p)) as measures:
+        return result_table(X.summary_stats(measures), "distribution_summary", data_dir)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of series length and 60-bin histogram of log1p volume."""
-    ensure_checkpoint_dir(spark)
-    return _histograms(panel(spark, data_dir, TARGET).checkpoint())
+    with written_once(panel(spark, data_dir, TARGET)) as p:
+        return result_table(_histograms(p), "histogram", data_dir)
 
 
 def _histograms(p: DataFrame) -> DataFrame:
@@ -147,7 +147,8 @@ def discount_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far volumes, prices, discounts and temperatures of the last year moved from earlier ones."""
     ensure_checkpoint_dir(spark)
-    return covariate_drift_of(panel(spark, data_dir).checkpoint(), PANEL_VALUES)
+    with written_once(panel(spark, data_dir)) as p:
+        return result_table(covariate_drift_of(p, PANEL_VALUES), "covariate_drift", data_dir)
 
 
 def store_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +170,8 @@ def _facts(section: str, one_row: DataFrame, metrics: dict[str, str]) -> DataFra
 def audit_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """The whole exploratory audit of a feed, as a table of headline findings.
 
-    The feed is read three times: for the keyed panel, the rows per key and
-    the conditional counts.  Each is stored under ``out_dir``, and every view
+    The feed is read four times: for the keyed panel, the rows per key, the
+    conditional counts and the examples.  Each is stored under ``out_dir``, and every view
     reads those tables and is written next to them.  The returned frame holds
     one row per headline number: section, metric, value.
     """

@@ -9,8 +9,11 @@ that run without a cluster setting (tests, notebooks) set one first.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,3 +49,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point Spark's RDD checkpointing (used by iterative MLlib fits) at the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/monthcast/rdd-checkpoints")
+
+
+@contextmanager
+def written_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a table in the shared folder, for steps that read it several times; deleted afterwards.
+
+    Results must be stored before the end, as they can't be read later.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/monthcast/scratch/{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def result_table(df: DataFrame, job: str, source: str) -> DataFrame:
+    """Write a job's result in the shared folder and return it as read back."""
+    path = work_path(df.sparkSession, job, source, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

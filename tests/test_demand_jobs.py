@@ -1,6 +1,7 @@
 """Forecasts for rare sales and new products, filled months and past states of the panel."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from monthcast.operators.calendar import COMPLETE_PANEL_SQL
 from monthcast.operators.intermittent import INTERMITTENT_FORECAST_SQL, smoothed_sales
 from monthcast.operators.new_products import NEW_PRODUCT_FORECAST_SQL
-from monthcast.plans import backtest_jobs, demand_jobs
+from monthcast.plans import backtest_jobs, demand_jobs, explore_jobs
 from monthcast.plans.model_jobs import batch_forecast, ensure_bundle, forecast_from_csv, train_forecaster
-from monthcast.session import work_path
+from monthcast.session import shared_root, work_path
 from monthcast.sources.csv import write_csv
 from monthcast.sources.history import PANEL_AS_KNOWN_SQL, panel_at, record_history
 from monthcast.sources.panel import sales_panel
@@ -125,3 +126,10 @@ def test_csv_without_a_complete_row(spark, tmp_path):
     write_csv(export(spark, 14), str(tmp_path / "sales"))
     with pytest.raises(ValueError, match="history too short"):
         forecast_from_csv(spark, str(tmp_path / "sales"))
+
+
+@pytest.mark.parametrize("job", [explore_jobs.distribution_summary, explore_jobs.histogram, explore_jobs.covariate_drift])
+def test_reports_leave_no_panel_behind(spark, sf0001, job):
+    assert job(spark, sf0001).count() > 0
+    scratch = os.path.join(shared_root(spark).removeprefix("file:"), "monthcast", "scratch")
+    assert os.path.isdir(scratch) and os.listdir(scratch) == []

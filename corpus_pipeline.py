@@ -23,17 +23,26 @@ from monthcast.session import shared_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are far from every language the labels know, and those without a letter."""
+    """Drop documents that are far from every language the labels know, and those without a letter.
+
+    Without any labelled text no language is known, and every document passes.
+    """
     ready(spark)
-    found = language_id.identify(F.col("text"), language_id.fit(docs))
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.select(*DOCUMENT_COLUMNS)
+    found = language_id.identify(F.col("text"), model)
     return docs.withColumn("_own", found).where(~F.col("_own.rejected")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
+    """Keep the document with the smallest id of each group of near-copies, and one of rows that repeat."""
     ready(spark)
     others = simhash.group(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    kept = docs.join(others, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    # Only ids that occur twice are compared as whole rows, so other texts are not shuffled.
+    twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return kept.join(twice, "doc_id", "left_anti").union(kept.join(twice, "doc_id", "left_semi").dropDuplicates()).select(*DOCUMENT_COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ over the pieces, one step of Newton's method each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -76,7 +76,7 @@ def reconcile(series: DataFrame, stores: DataFrame, total: DataFrame, max_steps:
     )
 
 
-def _by_horizon(values: dict[int, float]) -> F.Column:
+def _by_horizon(values: dict[int, float]) -> Column:
     return F.coalesce(*[F.when(F.col("horizon") == h, F.lit(v)) for h, v in values.items()])
 
 

@@ -152,6 +152,54 @@ def test_merge_that_stops_while_publishing_changes_nothing(spark, sf0001, monkey
     assert _rows(table.merge(upsert_rows(second))) == _rows(_expected(want))
 
 
+def _last_months(raw):
+    return upsert_rows(raw).where("date >= '2023-10-01'")
+
+
+def _stored(table):
+    return {(d, b): tuple(f) for d, date in table._latest()[1].items() for b, f in date["files"].items()}
+
+
+def test_a_late_row_rewrites_one_bucket_of_its_month(spark, sf0001):
+    rows = _last_months(feed(spark, sf0001))
+    table = KeyedPanelTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", rows_per_bucket=8)
+    table.merge(rows)
+    before = _stored(table)
+    row = table.read().orderBy(F.desc("date"), "agency", "sku").limit(1)
+    late = row.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")).withColumn("volume", F.lit(77.0))
+    late = spark.createDataFrame(late.collect(), late.schema)
+    want = _rows(latest_per_key(rows.select(*TABLE_COLUMNS).union(late)).select(*TABLE_COLUMNS))
+    assert _rows(table.merge(late)) == want
+    after = _stored(table)
+    date = str(late.first()["date"])
+    assert sum(d == date for d, _ in before) > 4
+    assert before.keys() == after.keys() and sum(before[k] != after[k] for k in before) == 1
+    table.merge(late)
+    assert _stored(table) == after
+
+
+def test_a_month_that_grows_gets_more_buckets(spark, sf0001):
+    rows = _last_months(feed(spark, sf0001))
+    first, *others = rows.randomSplit([0.05, 0.45, 0.5], seed=2)
+    table = KeyedPanelTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", rows_per_bucket=8)
+    table.merge(first)
+    few = max(date["buckets"] for date in table._latest()[1].values())
+    for part in others:
+        table.merge(part)
+    assert _rows(table.read()) == _rows(latest_per_key(rows).select(*TABLE_COLUMNS))
+    assert max(date["buckets"] for date in table._latest()[1].values()) > few
+
+
+def test_a_table_stored_without_buckets_is_read_and_merged(spark, sf0001):
+    first, second = upsert_rows(feed(spark, sf0001)).randomSplit([0.5, 0.5], seed=4)
+    table = KeyedPanelTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    kept = latest_per_key(first).select(*TABLE_COLUMNS)
+    kept.write.partitionBy("date").parquet(f"{table.data}/version=old")
+    table._publish(1, {str(r["date"]): "old" for r in kept.select("date").distinct().collect()})
+    assert _rows(table.read()) == _rows(kept)
+    assert _rows(table.merge(second)) == _rows(_expected(feed(spark, sf0001)))
+
+
 def test_streams_read_a_folder_of_part_files(spark, sf0001):
     raw = feed(spark, sf0001)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -20,7 +20,7 @@ from monthcast.operators.profile import series_profile as fit_profile
 from monthcast.operators.reshape import last_observation as latest_rows
 from monthcast.operators.windows import SeriesWindow, clamped_discount
 from monthcast.plans.tables import DATES_ONLY, TARGET, panel, table_path
-from monthcast.session import work_path
+from monthcast.session import result_table, work_path, written_once
 
 IDS = ("agency", "sku", "date")
 TRAIN_HOLDBACK = 8  # the latest 8 dates: 4 test origins and 4 label-only months
@@ -191,6 +191,10 @@ def profile_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assortment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each row's store sold the month before: total, products, category and product share."""
+    """What each row's store sold the month before: total, products, category and product share.
+
+    Four branches of the plan read the panel, so it is built and written once; only the features stay.
+    """
     catalog = spark.read.parquet(table_path(data_dir, "sku_catalog"))
-    return assortment.assortment_features(panel(spark, data_dir, TARGET), catalog)
+    with written_once(panel(spark, data_dir, TARGET)) as p:
+        return result_table(assortment.assortment_features(p, catalog), "assortment_features", data_dir)

@@ -14,8 +14,9 @@ marks that they must share:
    group of equal stretches that such a one may match.  They go through the same
    steps with a longer piece, which leaves few strings to count one by one.
 
-Hashes have 64 bits.  Copies are counted in map tasks first, so a passage that
-a third of all documents share costs no task more than any other.
+Hashes have 64 bits.  Copies are counted in map tasks first, and joins split the
+places of very common strings, so a passage that a third of all documents share
+costs no task more than any other.
 """
 
 from __future__ import annotations
@@ -184,8 +185,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, pieces: tuple = PIECES
         gone.append(marked.where("repeats").select("doc_id", "a", "b"))
         left = texts.join(marked.where("open").groupBy("doc_id").agg(ranges), "doc_id")
     alone = left.select("doc_id", F.explode(singly("text", "ranges")).alias("s")).select("doc_id", "s.*")
-    twice = alone.groupBy("string").count().where("count > 1").select("string")
-    gone.append(alone.join(twice, "string").select("doc_id", "a", F.col("a").alias("b")))
+    twice = checkpointed(alone.groupBy("string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    gone.append(_join_split(alone, twice, ["string"], _rows(twice)).select("doc_id", "a", F.col("a").alias("b")))
     removed = reduce(DataFrame.union, gone).groupBy("doc_id").agg(ranges)
     return texts.join(removed, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("own"))
 
@@ -196,11 +197,32 @@ def _settle(every: DataFrame) -> DataFrame:
     Of equal stretches only the first stays open.  Stretches of which neither
     holds are left out.
     """
-    shared = every.groupBy("piece").count().where("count > 1").select("piece")
-    likely = checkpointed(every.join(shared, "piece"))
-    classes = likely.groupBy("piece", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "a")).alias("first"))
-    kinds = classes.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds"))
-    known = classes.join(kinds, "piece").where("copies > 1 or kinds > 1")
-    is_open = (F.col("kinds") > 1) & (F.struct("doc_id", "a") == F.col("first"))
-    marked = likely.join(known, ["piece", "whole"]).select("doc_id", "a", "b", (F.col("copies") > 1).alias("repeats"), is_open.alias("open"))
-    return checkpointed(marked)
+    mixed = (F.min("whole") != F.max("whole")).alias("mixed")
+    shared = checkpointed(every.groupBy("piece").agg(F.count(F.lit(1)).alias("rows"), mixed).where("rows > 1"))
+    total = _rows(shared)
+    likely = checkpointed(_join_split(every, shared, ["piece"], total).drop("rows"))
+    equal = likely.where("not mixed").select("doc_id", "a", "b", F.lit(True).alias("repeats"), F.lit(False).alias("open"))
+    unequal = likely.where("mixed").drop("mixed")
+    classes = unequal.groupBy("piece", "whole").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc_id", "a")).alias("first"))
+    is_open = F.struct("doc_id", "a") == F.col("first")
+    known = _join_split(unequal, classes, ["piece", "whole"], total)
+    marked = known.select("doc_id", "a", "b", (F.col("rows") > 1).alias("repeats"), is_open.alias("open")).where("repeats or open")
+    return checkpointed(equal.union(marked))
+
+
+def _rows(keyed: DataFrame) -> int:
+    return keyed.agg(F.sum("rows")).first()[0] or 0
+
+
+def _join_split(places: DataFrame, keyed: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Join places with ``keyed``: one row for each key, with the number of its places as ``rows``.
+
+    A key with more than a thousandth of all ``total`` places is split into
+    parts that different tasks join.  There are fewer than a thousand such
+    keys, so every task can have their list.
+    """
+    parts = F.ceil(F.col("rows") / (total // 1000 + 1)).cast("int")
+    often = keyed.select(*keys, parts.alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("doc_id", "a"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = places.join(F.broadcast(often), keys, "left").withColumn("part", part).drop("parts")
+    return dealt.join(keyed.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), [*keys, "part"]).drop("part")

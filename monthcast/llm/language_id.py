@@ -101,7 +101,7 @@ def fit(labelled: DataFrame, per_language: int = FIT_DOCUMENTS, centroids: int =
     @arrow_udf("array<struct<letters: int, counts: binary>>")
     def vectors(texts: pa.Array) -> pa.Array:
         def of(codes):
-            return {"letters": int((codes > 0).sum()), "counts": count_ngrams(codes).clip(max=0xFFFF).astype(np.uint16).tobytes()}
+            return {"letters": int((codes > 0).sum()), "counts": count_ngrams(codes).astype(np.uint32).tobytes()}
 
         out = []
         for t in texts:
@@ -113,7 +113,7 @@ def fit(labelled: DataFrame, per_language: int = FIT_DOCUMENTS, centroids: int =
     found = picked.select("doc_id", "lang", vectors("text").alias("v")).orderBy("doc_id", "lang").collect()
     if not found:
         return None
-    unpack = lambda v: np.frombuffer(v["counts"], np.uint16).astype(np.float32)
+    unpack = lambda v: np.frombuffer(v["counts"], np.uint32).astype(np.float32)
     whole = np.array([unpack(r["v"][0]) for r in found])
     lang = np.array([languages.index(r["lang"]) for r in found])
     idf = np.log((1 + len(whole)) / (1 + (whole > 0).sum(axis=0))).astype(np.float32) + 1

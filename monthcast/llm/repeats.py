@@ -179,50 +179,46 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, pieces: tuple = PIECES
     ranges = F.collect_list(F.struct("a", "b")).alias("ranges")
     texts = docs.select("doc_id", packed("text").alias("text"))
     left = docs.select("doc_id", "text", F.lit(None).cast("array<struct<a: int, b: int>>").alias("ranges"))
+    # No byte starts two strings, so fewer than 100,000 strings have more places than this: their list can be broadcast.
+    many = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 100_000 + 1
     gone = []
     for piece in pieces:
-        marked = _settle(left.select("doc_id", F.explode(stretches_by(piece)("text", "ranges")).alias("s")).select("doc_id", "s.*"))
+        marked = _settle(left.select("doc_id", F.explode(stretches_by(piece)("text", "ranges")).alias("s")).select("doc_id", "s.*"), many)
         gone.append(marked.where("repeats").select("doc_id", "a", "b"))
         left = texts.join(marked.where("open").groupBy("doc_id").agg(ranges), "doc_id")
     alone = left.select("doc_id", F.explode(singly("text", "ranges")).alias("s")).select("doc_id", "s.*")
-    twice = checkpointed(alone.groupBy("string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
-    gone.append(_join_split(alone, twice, ["string"], _rows(twice)).select("doc_id", "a", F.col("a").alias("b")))
+    twice = alone.groupBy("string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    gone.append(_join_split(alone, twice, ["string"], many).select("doc_id", "a", F.col("a").alias("b")))
     removed = reduce(DataFrame.union, gone).groupBy("doc_id").agg(ranges)
     return texts.join(removed, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("own"))
 
 
-def _settle(every: DataFrame) -> DataFrame:
+def _settle(every: DataFrame, many: int) -> DataFrame:
     """Which stretches repeat as a whole, and which are open: they may hold strings of another kind of stretch.
 
     Of equal stretches only the first stays open.  Stretches of which neither
     holds are left out.
     """
     mixed = (F.min("whole") != F.max("whole")).alias("mixed")
-    shared = checkpointed(every.groupBy("piece").agg(F.count(F.lit(1)).alias("rows"), mixed).where("rows > 1"))
-    total = _rows(shared)
-    likely = checkpointed(_join_split(every, shared, ["piece"], total).drop("rows"))
+    shared = every.groupBy("piece").agg(F.count(F.lit(1)).alias("rows"), mixed).where("rows > 1")
+    likely = checkpointed(_join_split(every, shared, ["piece"], many).drop("rows"))
     equal = likely.where("not mixed").select("doc_id", "a", "b", F.lit(True).alias("repeats"), F.lit(False).alias("open"))
     unequal = likely.where("mixed").drop("mixed")
     classes = unequal.groupBy("piece", "whole").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc_id", "a")).alias("first"))
     is_open = F.struct("doc_id", "a") == F.col("first")
-    known = _join_split(unequal, classes, ["piece", "whole"], total)
+    known = _join_split(unequal, classes, ["piece", "whole"], many)
     marked = known.select("doc_id", "a", "b", (F.col("rows") > 1).alias("repeats"), is_open.alias("open")).where("repeats or open")
     return checkpointed(equal.union(marked))
 
 
-def _rows(keyed: DataFrame) -> int:
-    return keyed.agg(F.sum("rows")).first()[0] or 0
-
-
-def _join_split(places: DataFrame, keyed: DataFrame, keys: list[str], total: int) -> DataFrame:
+def _join_split(places: DataFrame, keyed: DataFrame, keys: list[str], many: int) -> DataFrame:
     """Join places with ``keyed``: one row for each key, with the number of its places as ``rows``.
 
-    A key with more than a thousandth of all ``total`` places is split into
-    parts that different tasks join.  There are fewer than a thousand such
-    keys, so every task can have their list.
+    A key with more than ``many`` places is split into parts that different tasks join.
     """
-    parts = F.ceil(F.col("rows") / (total // 1000 + 1)).cast("int")
-    often = keyed.select(*keys, parts.alias("parts")).where("parts > 1")
+    parts = F.ceil(F.col("rows") / many).cast("int")
+    # dropna looks at every column, so both uses of ``keyed`` have the same plan and share its shuffles.
+    often = keyed.dropna().select(*keys, parts.alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("doc_id", "a"), F.coalesce("parts", F.lit(1))).cast("int")
     dealt = places.join(F.broadcast(often), keys, "left").withColumn("part", part).drop("parts")
     return dealt.join(keyed.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), [*keys, "part"]).drop("part")

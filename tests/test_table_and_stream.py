@@ -42,6 +42,16 @@ def test_merge_in_any_batches_order_or_twice(spark, sf0001):
     assert stats["n_skipped_invalid_date"] == raw.count() - upsert_rows(raw).count()
 
 
+def test_new_rows_are_not_compared_with_an_empty_table(spark, sf0001, monkeypatch):
+    def compared(*args):
+        raise AssertionError("a second copy of the rows would be written")
+
+    monkeypatch.setattr(KeyedPanelTable, "_winners", compared)
+    raw = feed(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    assert _rows(KeyedPanelTable(spark, root).merge(upsert_rows(raw))) == _rows(_expected(raw))
+
+
 def _split_feed(spark, raw, folder, n):
     parts = raw.randomSplit([1.0] * n, seed=3)
     for i, part in enumerate(parts):

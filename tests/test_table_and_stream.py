@@ -218,6 +218,22 @@ def test_streams_read_a_folder_of_part_files(spark, sf0001):
     assert FS.stream_quality_counts(spark, run, f"{run}/q", f"{run}/qck").first().n_rows == raw.count()
 
 
+def test_a_batch_is_merged_and_counted_without_a_cached_copy(spark, sf0001, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    def kept(*args):
+        raise AssertionError("a copy of the batch would be cached")
+
+    monkeypatch.setattr(DataFrame, "persist", kept)
+    raw = feed(spark, sf0001)
+    panel = FS.StreamedPanel(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state")
+    panel.apply(raw, 0)
+    panel.apply(raw, 1)
+    counts = panel.skipped().first()
+    assert counts.n_rows == 2 * raw.count()
+    assert counts.n_skipped_invalid_date == 2 * (raw.count() - upsert_rows(raw).count())
+
+
 def test_streams_without_a_valid_date_give_empty_tables(spark, sf0001):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed(spark, sf0001).limit(20).withColumn("date", F.lit("NA")).write.parquet(f"{run}/monthly_volume.parquet")

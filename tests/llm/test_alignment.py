@@ -78,3 +78,13 @@ def test_equals_a_plain_count(spark, tmp_path, tokenizers, monkeypatch, batch_by
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert jobs.align_tokenizers(spark, str(tmp_path)).count() == 0
+
+
+def test_words_met_before_are_not_encoded_again(monkeypatch):
+    files = [open(os.path.join(os.environ["TOKENIZER_DIR"], f), "rb").read() for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    own = alignment.Aligner(*files)
+    first = own.align("the river walks unbelievably")
+    monkeypatch.setattr(own, "a", type("Cut", (), {"cut": own.a.cut}))  # can't encode any more
+    again = own.align("unbelievably the river walks")
+    assert again["groups_sha256"] != first["groups_sha256"]
+    assert (again["pairs"] == first["pairs"]).all() and again["n_links"] == first["n_links"] > 0

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthcast.plans import baseline_jobs, explore_jobs, feature_jobs, ingest_jobs
+from monthcast.plans.model_jobs import FEED_PANEL
 from monthcast.plans.tables import panel
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -47,6 +48,14 @@ def test_feature_build_shuffles_the_panel_once_by_series(spark, sf0001):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan, plan
 
 
+def test_training_panel_is_sorted_by_a_hash_and_has_the_same_rows(spark, sf0001):
+    fast, plain = FEED_PANEL.load(spark, sf0001), panel(spark, sf0001)
+    sorts = re.findall(r"Sort \[(\w+)#", _plan(fast))
+    assert sorts and "agency" not in sorts and "xxhash64(agency" in _plan(fast), _plan(fast)
+    assert fast.columns == plain.columns
+    assert fast.exceptAll(plain).count() == 0 and plain.exceptAll(fast).count() == 0
+
+
 def test_holdout_filter_is_applied_before_the_dedup_shuffle(spark, sf0001):
     p = panel(spark, sf0001, ("volume",))
     cutoff = p.select(F.add_months(F.trunc(F.max("date"), "month"), -4)).first()[0]

@@ -15,10 +15,11 @@ from monthcast.config import FeatureConfig
 from monthcast.operators import assortment
 from monthcast.operators import features as FE
 from monthcast.operators import splits as S
+from monthcast.operators import windows as W
 from monthcast.operators.profile import profile_columns_in_window
 from monthcast.operators.profile import series_profile as fit_profile
 from monthcast.operators.reshape import last_observation as latest_rows
-from monthcast.operators.windows import SeriesWindow, clamped_discount
+from monthcast.operators.windows import SeriesWindow, clamped_discount, past
 from monthcast.plans.tables import DATES_ONLY, TARGET, panel, table_path
 from monthcast.session import result_table, work_path, written_once
 
@@ -34,6 +35,12 @@ def _sw() -> SeriesWindow:
     return SeriesWindow()
 
 
+def _rolling(p: DataFrame, column: str, named: dict) -> DataFrame:
+    """Statistics of ``column`` over earlier rows: name -> (function, number of rows)."""
+    rows = _sw().with_past(p, {column: max(n for _, n in named.values())})
+    return rows.select(*IDS, *[fn(past(column, n)).alias(name) for name, (fn, n) in named.items()])
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cyclical month features and the calendar quarter per panel row."""
     return _per_row(spark, data_dir, *FE.calendar_columns("date"), values=DATES_ONLY)
@@ -51,8 +58,7 @@ def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    sw = _sw()
-    return _per_row(spark, data_dir, *[sw.rolling_mean("volume", n).alias(f"roll_mean_{n}") for n in (3, 6, 12)])
+    return _rolling(panel(spark, data_dir, TARGET), "volume", {f"roll_mean_{n}": (W.rolling_mean, n) for n in (3, 6, 12)})
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +71,11 @@ def zero_lag_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_row(spark, data_dir, _sw().zero_count("volume", 3).alias("zeros_last_3"))
+    return _rolling(panel(spark, data_dir, TARGET), "volume", {"zeros_last_3": (W.zero_count, 3)})
 
 
 def nonzero_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_row(spark, data_dir, _sw().nonzero_rate("volume", 12).alias("nonzero_rate_12"))
+    return _rolling(panel(spark, data_dir, TARGET), "volume", {"nonzero_rate_12": (W.nonzero_rate, 12)})
 
 
 def time_since_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def price_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _per_row(spark, data_dir, _sw().rolling_mean("price_actual", 3).alias("price_roll_mean_3"), values=("price_actual",))
+    return _rolling(panel(spark, data_dir, ("price_actual",)), "price_actual", {"price_roll_mean_3": (W.rolling_mean, 3)})
 
 
 def clip_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def discount_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir, ("discount_in_percent",)).withColumn("_disc", clamped_discount())
-    return p.select(*IDS, _sw().rolling_mean("_disc", 3).alias("discount_roll_mean_3"))
+    return _rolling(p, "_disc", {"discount_roll_mean_3": (W.rolling_mean, 3)})
 
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_eight_month_series_features(spark):
         assert all(approx(g, w) for g, w in zip(got, want)), (col, got, want)
 
 
+def test_rolling_means_need_no_sliding_aggregate(spark):
+    feats = FE.build_features(series(spark, EIGHT), FeatureConfig(use_series_profile=False), base=2019)
+    plan = feats._jdf.queryExecution().executedPlan().toString()
+    assert "avg(" not in plan, plan
+
+
 def test_profile_of_eight_month_series(spark):
     row = series_profile(series(spark, EIGHT)).first()
     assert approx(row.series_mean_train, 2.0)
